@@ -1,9 +1,14 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are rendered in the process zone; keep it UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

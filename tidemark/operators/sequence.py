@@ -5,9 +5,10 @@ one task, and an un-keyed ``Window.orderBy(...)`` puts the whole table there.
 These helpers give the same answers while spreading a hot key (or the whole
 table) over many tasks:
 
-* ``prefix_aggregate`` range-partitions rows by ``(keys, order)`` into blocks,
-  computes the running aggregate inside each block, and adds the carry of all
-  earlier blocks of the same key, taken from a small per-block summary.
+* ``prefix_aggregate`` cuts the order into blocks at quantiles of its leading
+  column, computes the running aggregate per ``(keys, block)``, and adds the
+  carry of all earlier blocks of the same key, taken from a small per-block
+  summary.
 * ``neighbours_within`` looks up the previous / next rows of a key when only
   neighbours closer than a time bound matter (sequence patterns with a
   deadline). Rows are grouped by ``(keys, time bucket)`` and each bucket also
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,48 @@ BLOCK = "_blk"
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
+def _as_double(df: DataFrame, name: str) -> Column:
+    typ = df.schema[name].dataType.simpleString()
+    if typ.startswith("timestamp"):
+        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+    if typ == "date":
+        return F.unix_date(F.col(name)).cast("double")
+    return F.col(name).cast("double")
+
+
+def block_bounds(df: DataFrame, lead: str, blocks: int) -> list[float]:
+    """Approximate ``1/blocks``-quantiles of the leading order column (one aggregate pass)."""
+    if blocks <= 1:
+        return []
+    probs = [i / blocks for i in range(1, blocks)]
+    row = df.select(F.percentile_approx(_as_double(df, lead), probs,
+                                        max(10_000, 20 * blocks)).alias("q")).first()
+    return sorted({float(v) for v in (row["q"] or []) if v is not None})
+
+
 def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
                    blocks: int | None = None) -> DataFrame:
-    """Add ``_blk``: the index of a contiguous range of ``(keys, order)``.
-
-    Range bounds are sampled from the data, so blocks hold about the same number
-    of rows whatever the key distribution; one key may span many blocks.
+    """Add ``_blk``: the quantile range of the leading order column that holds each row.
+
+    Block bounds are approximate quantiles of ``order[0]`` over the whole input,
+    so blocks hold about the same number of rows, and a hot key is spread over
+    all blocks its rows fall in. The block of a row is a pure function of its
+    value (a binary search over the bounds), so every branch of a plan and every
+    re-executed task assigns the same block. Rows of one block with the same key
+    are then ordered by the full ``order`` within the block.
     """
     if BLOCK in df.columns:
         return df
     n = blocks or block_count(df.sparkSession)
-    return df.repartitionByRange(n, *keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    inner = block_bounds(df, order[0], n)
+    splits = [float("-inf"), *inner, float("inf")]
+    if len(splits) < 3:
+        splits = [float("-inf"), 0.0, float("inf")]
+    x = F.coalesce(_as_double(df, order[0]), F.lit(float("-inf")))
+    bucketizer = Bucketizer(splits=splits, inputCol="_blk_x", outputCol="_blk_d",
+                            handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn("_blk_x", x))
+    return out.withColumn(BLOCK, F.col("_blk_d").cast("int")).drop("_blk_x", "_blk_d")
 
 
 def _null_safe_on(keys: list[str], right_keys: list[str]) -> Column:
