@@ -29,3 +29,41 @@ def plus_us(ts: Column | str, delta_us: int) -> Column:
 def ms_floor(ts: Column | str) -> Column:
     """Epoch milliseconds, rounded down (never to the nearest)."""
     return F.unix_millis(to_col(ts))
+
+
+# Accepted device time patterns, in Spark datetime syntax, each with the shape its
+# text must have (fixed-width, zero-padded fields, no blanks).
+TIME_PATTERNS = [
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    ("yyyyMMdd", r"^[0-9]{8}\z"),
+    ("yyyyMMddHHmmss", r"^[0-9]{14}\z"),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+    ("yyyy-MM-dd HH:mm:ss'.0'", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.0\z"),
+    ("yyyy-MM-dd HH:mm", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"),
+    ("yyyy/MM/dd HH:mm:ss", r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+]
+
+# Output patterns for rendering a local time: (column name, Spark pattern).
+RENDER_PATTERNS = [
+    ("d", "yyyy-MM-dd"),
+    ("d_compact", "yyyyMMdd"),
+    ("dt_compact", "yyyyMMddHHmmss"),
+    ("dt", "yyyy-MM-dd HH:mm:ss"),
+    ("dt_0", "yyyy-MM-dd HH:mm:ss'.0'"),
+    ("dt_minute", "yyyy-MM-dd HH:mm"),
+    ("dt_slash", "yyyy/MM/dd HH:mm:ss"),
+]
+
+
+def local_wall_clock(ts: Column | str, zone: str) -> Column:
+    """The wall-clock time of instant ``ts`` in ``zone`` (valid in a UTC session)."""
+    return F.from_utc_timestamp(to_col(ts), zone)
+
+
+def parse_local_time(text: Column | str, zone: str) -> Column:
+    """Instant of a local time string in one of ``TIME_PATTERNS``; null when none fits
+    or the date or time does not exist."""
+    t = to_col(text)
+    local = F.coalesce(*[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(pattern)))
+                         for pattern, shape in TIME_PATTERNS])
+    return F.to_utc_timestamp(local, zone)
