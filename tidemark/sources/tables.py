@@ -21,13 +21,18 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one event table as a stream: every file in its folder is new input.
+                 max_files_per_trigger: int | None = None, path: str | None = None) -> DataFrame:
+    """Read one event table as a stream: every Parquet file of the table is new input.
 
-    New files dropped into the folder are picked up by later micro-batches;
-    ``max_files_per_trigger`` paces how much each batch takes.
+    The table may be one file or a folder of files; files added later are
+    picked up by later micro-batches, and ``max_files_per_trigger`` paces how
+    much each batch takes. ``path`` overrides the table location.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    location = path or table_path(data_dir, name)
+    if not path:
+        # A glob matches the table whether it is stored as one file or as a folder.
+        location = location[:-1] + "[" + location[-1] + "]"
+    return reader.parquet(location)
