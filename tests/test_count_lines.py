@@ -60,3 +60,13 @@ def test_count_windows_fixture(spark):
     sliding = {(r.rn, r.sum) for r in windows.count_window_sum(df, ["word"], ["line_id"], "n", 4, 3).collect()}
     assert tumbling == {(3, 6), (6, 15)}
     assert sliding == {(3, 6), (6, 18)}
+
+
+def test_window_suite_outputs_equal_single_jobs(spark, sf001):
+    suite = cl.arrival_window_suite(spark, sf001)
+    singles = {"tumbling": cl.arrival_tumbling_sum, "sliding": cl.sliding_gap_window_sum,
+               "session": cl.arrival_session_sum, "count": cl.count_window_tumbling_sum}
+    for name, job in singles.items():
+        want = job(spark, sf001)
+        got = suite.filter(F.col("output") == name).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), name

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, windows
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import scan_table
 
 ARRIVAL = ["arrival_ts", "line_id"]
@@ -111,3 +113,46 @@ def global_window_sum_first_word(spark: SparkSession, data_dir: str) -> DataFram
     """Un-keyed 10-second windows: total of numbers and the word of the first line."""
     return windows.global_window_first(_pairs(spark, data_dir), "arrival_ts", ARRIVAL, "n", "word",
                                        "10 seconds")
+
+
+SUITE_COLUMNS = ["output", "word", "window_start", "window_end", "rn", "rows", "sum"]
+
+
+def window_suite(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The four processing-time window outputs of one (n, word) input."""
+    return {
+        "tumbling": windows.tumbling_sum(pairs, ["word"], "arrival_ts", "n", "5 seconds"),
+        "sliding": windows.gapped_sliding_sum(pairs, ["word"], "arrival_ts", "n",
+                                              size_us=5_000_000, slide_us=8_000_000),
+        "session": windows.session_sum(pairs, ["word"], "arrival_ts", ARRIVAL, "n",
+                                       gap_us=5_000_000),
+        "count": windows.count_window_sum(pairs, ["word"], ARRIVAL, "n", 3, 3),
+    }
+
+
+def _suite_rows(name: str, df: DataFrame) -> DataFrame:
+    cols = []
+    for c, typ in [("word", "string"), ("window_start", "timestamp"), ("window_end", "timestamp"),
+                   ("rn", "bigint"), ("rows", "bigint"), ("sum", "bigint")]:
+        cols.append((F.col(c) if c in df.columns else F.lit(None)).cast(typ).alias(c))
+    return df.select(F.lit(name).alias("output"), *cols)
+
+
+def arrival_window_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read and parse the line source once, then feed all four window outputs from it.
+
+    The parsed pairs are written once to a table in the shared folder, so the
+    source is scanned and parsed a single time; each output is also written to
+    its own folder there. Returns the outputs together, tagged by ``output``.
+    """
+    base = fresh_dir(spark, "arrival_window_suite")
+    _pairs(spark, data_dir).write.parquet(f"{base}/pairs")
+    pairs = spark.read.parquet(f"{base}/pairs")
+    parts = []
+    for name, out in window_suite(pairs).items():
+        out.write.parquet(f"{base}/{name}")
+        parts.append(_suite_rows(name, spark.read.parquet(f"{base}/{name}")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result.select(*SUITE_COLUMNS)
