@@ -72,3 +72,31 @@ def test_monitoring_and_counter(spark, sf001):
 def test_topic_consumer(spark, sf001):
     from tidemark.plans import topics
     _same(streams.topic_string_consumer(spark, sf001), topics.topic_strings(spark, sf001))
+
+
+def test_stream_count_windows_equal_table(spark, sf001):
+    from tidemark.plans import count_lines as cl
+    src, work = _chunked_copy(spark, sf001, "count_lines", ["arrival_ts", "line_id"], 3)
+    got = jobs.stream_count_windows(spark, sf001, work, 4, 3, source_path=src)
+    _same(got, cl.count_window_sliding_sum(spark, sf001))
+
+
+def test_stream_login_alerts_equal_table(spark, sf001):
+    from tidemark.plans import logins
+    src, work = _chunked_copy(spark, sf001, "logins", ["ts", "login_id"], 3)
+    got = jobs.stream_login_alerts(spark, sf001, work, source_path=src)
+    _same(got, logins.login_failure_alerts(spark, sf001))
+
+
+def test_stream_order_outcomes_equal_table(spark, sf001):
+    from tidemark.plans import orders
+    src, work = _chunked_copy(spark, sf001, "order_messages", ["arrival_ts", "msg_id"], 3)
+    got = jobs.stream_order_outcomes(spark, sf001, work, source_path=src)
+    _same(got, orders.order_sequence_outcomes(spark, sf001))
+
+
+def test_stream_alarm_outcomes_equal_table(spark, sf001):
+    from tidemark.plans import alarms
+    src, work = _chunked_copy(spark, sf001, "alarm_events", ["event_time", "alarm_id"], 3)
+    got = jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src)
+    _same(got, alarms.alarm_clear_or_timeout(spark, sf001))

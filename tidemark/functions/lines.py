@@ -1,8 +1,12 @@
-"""Parsing of delimited text lines into typed fields, with explicit validity flags."""
+"""Parsing of delimited text lines into typed fields, with explicit validity flags.
+
+Parsers split each line once, with a field limit, in a projection of its own,
+so the split is not repeated for every field that reads it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits, nothing else (\z: no trailing line break either).
@@ -11,12 +15,6 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
-def fields_without_trailing_empties(value: Column, sep: str) -> Column:
-    """Split at every ``sep`` and drop empty fields at the end, as Java's split does."""
-    escaped = "\\" + sep if sep in ".,|+*?^$()[]{}\\" else sep
-    return F.split(F.regexp_replace(value, f"(?:{escaped})+\\z", ""), escaped, -1)
-
-
 def signed_integer(text: Column, type_name: str) -> Column:
     """The integer held by ``text`` when it is an optional sign and ASCII digits that fit."""
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast(type_name))
@@ -27,24 +25,34 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
-def word_event_fields(value: Column) -> Column:
-    """Parse a 'word,count,epoch_ms' line into a struct (word, count, event_ms, valid).
+def with_word_event_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``word, count, event_ms, valid`` parsed from 'word,count,epoch_ms' lines.
+
+    A line is split at commas with trailing empty fields dropped; it is valid
+    with at least three fields, a 32-bit count and a 64-bit time, each an
+    optional sign and ASCII digits. Fields 2 and 3 must be non-empty, so
+    dropping trailing empty fields never changes validity, and splitting into at
+    most four pieces (the rest of the line in the fourth) is enough.
+    """
+    f = lines.withColumn("_f", F.split(F.col(value), ",", 4))
+    parsed = f.withColumn("word", F.get(F.col("_f"), 0)) \
+              .withColumn("count", signed_integer(F.get(F.col("_f"), 1), "int")) \
+              .withColumn("event_ms", signed_integer(F.get(F.col("_f"), 2), "bigint"))
+    valid = F.col("count").isNotNull() & F.col("event_ms").isNotNull()
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_f")
+
+
+def with_count_line_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``n, word, valid`` parsed from 'N word' lines split at single spaces.
 
-    Valid lines keep at least three fields after trailing empty fields are
-    dropped, with a 32-bit count and a 64-bit time of optional sign and digits.
+    Trailing empty tokens are dropped, so a line keeps at least two tokens when
+    token 2 is non-empty or a later token is; token 2 may then be empty (two
+    spaces in a row). Tabs are not separators.
     """
-    f = fields_without_trailing_empties(value, ",")
-    count = signed_integer(f.getItem(1), "int")
-    ms = signed_integer(f.getItem(2), "bigint")
-    valid = (F.size(f) >= 3) & count.isNotNull() & ms.isNotNull()
-    return F.struct(f.getItem(0).alias("word"), count.alias("count"), ms.alias("event_ms"),
-                    F.coalesce(valid, F.lit(False)).alias("valid"))
-
-
-def count_line_fields(value: Column) -> Column:
-    """Parse an 'N word' line split at single spaces into a struct (n, word, valid)."""
-    f = fields_without_trailing_empties(value, " ")
-    n = signed_integer(f.getItem(0), "bigint")
-    valid = (F.size(f) >= 2) & n.isNotNull()
-    return F.struct(n.alias("n"), f.getItem(1).alias("word"),
-                    F.coalesce(valid, F.lit(False)).alias("valid"))
+    f = lines.withColumn("_f", F.split(F.col(value), " ", 3))
+    later = (F.size("_f") == 3) & (F.rtrim(F.get(F.col("_f"), 2)) != "")
+    enough = (F.size("_f") >= 2) & ((F.get(F.col("_f"), 1) != "") | later)
+    parsed = f.withColumn("n", signed_integer(F.get(F.col("_f"), 0), "bigint")) \
+              .withColumn("word", F.get(F.col("_f"), 1))
+    valid = enough & F.col("n").isNotNull()
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_f")

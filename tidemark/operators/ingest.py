@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.lines import count_line_fields, millis_to_timestamp, word_event_fields
+from tidemark.functions.lines import (millis_to_timestamp, with_count_line_fields,
+                                      with_word_event_fields)
 
 
 def tag_word_events(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``word, count, event_ms, event_ts`` and ``valid`` to every 'word,count,epoch_ms' line."""
-    parsed = lines.withColumn("_p", word_event_fields(F.col(value)))
-    return (parsed.select(*lines.columns,
-                          F.col("_p.word").alias("word"), F.col("_p.count").alias("count"),
-                          F.col("_p.event_ms").alias("event_ms"), F.col("_p.valid").alias("valid"))
-                  .withColumn("event_ts", millis_to_timestamp(F.col("event_ms"))))
+    return with_word_event_fields(lines, value).withColumn(
+        "event_ts", millis_to_timestamp(F.col("event_ms")))
 
 
 def word_events(lines: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
@@ -39,7 +37,5 @@ def word_line_rejects(lines: DataFrame) -> DataFrame:
 
 def count_pairs(lines: DataFrame, value: str = "value") -> DataFrame:
     """'N word' lines as ``(line_id, arrival_ts, n, word)``; lines that do not fit are skipped."""
-    parsed = lines.withColumn("_p", count_line_fields(F.col(value)))
-    return (parsed.filter(F.col("_p.valid"))
-                  .select("line_id", "arrival_ts", F.col("_p.n").alias("n"),
-                          F.col("_p.word").alias("word")))
+    parsed = with_count_line_fields(lines, value)
+    return parsed.filter("valid").select("line_id", "arrival_ts", "n", "word")

@@ -62,3 +62,23 @@ def event_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     passed, obs = count_events(scan_table(spark, data_dir, "sensor_readings"))
     passed.write.format("noop").mode("overwrite").save()
     return spark.createDataFrame([(int(obs.get["events"]),)], "events bigint")
+
+
+def count_window_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming count windows (last 4 on every 3rd arrival per word) with state across batches."""
+    return jobs.stream_count_windows(spark, data_dir, fresh_dir(spark, "count_window_stream"), 4, 3)
+
+
+def login_failure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming failed-login alerts keeping the last attempts per account in state."""
+    return jobs.stream_login_alerts(spark, data_dir, fresh_dir(spark, "login_alerts_stream"))
+
+
+def order_sequence_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming order outcomes with event-time timeouts of open attempts."""
+    return jobs.stream_order_outcomes(spark, data_dir, fresh_dir(spark, "order_outcomes_stream"))
+
+
+def alarm_clear_or_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming alarm monitor keeping open CRITICAL alarms in state with timeouts."""
+    return jobs.stream_alarm_outcomes(spark, data_dir, fresh_dir(spark, "alarm_outcomes_stream"))

@@ -168,3 +168,104 @@ def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
     hist = stats.exact_histogram(stats.latest(vals, ["arrival_ts", "reading_id"], recent),
                                  "reading", "reading_id")
     return hist.select(F.lit(events).cast("bigint").alias("events"), *hist.columns)
+
+
+def _appended(spark: SparkSession, out: DataFrame, work_dir: str, trigger: dict | None) -> DataFrame:
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/out")
+    run(writer, f"{work_dir}/checkpoint", trigger)
+    return spark.read.parquet(f"{work_dir}/out")
+
+
+def stream_count_windows(spark: SparkSession, data_dir: str, work_dir: str, size: int, slide: int,
+                         trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+    """Streaming count windows per word of the 'N word' line stream."""
+    from tidemark.streaming.stateful import count_windows
+    lines = stream_table(spark, data_dir, "count_lines", path=source_path)
+    pairs = ingest.count_pairs(lines)
+    return _appended(spark, count_windows(pairs, "word", ["arrival_ts", "line_id"], "n", size, slide),
+                     work_dir, trigger)
+
+
+LOGIN_PAYLOAD = "struct<ip:string,type:string,ts_us:bigint>"
+
+
+def stream_login_alerts(spark: SparkSession, data_dir: str, work_dir: str,
+                        trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+    """Streaming failed-login alerts: three adjacent failures of one account within 3 s."""
+    from tidemark.streaming.stateful import consecutive_steps
+    logins = stream_table(spark, data_dir, "logins", path=source_path)
+    prepared = logins.select("user_id", "login_id", F.unix_micros("ts").alias("_t"),
+                             (F.col("type") == "fail").alias("_fail"),
+                             F.to_json(F.struct("ip", "type", F.unix_micros("ts").alias("ts_us")))
+                             .alias("_payload"))
+    hits = consecutive_steps(prepared, "user_id", "_t", "login_id", "_fail", 3, 3_000_000, "_payload")
+    out = _appended(spark, hits, work_dir, trigger)
+    p = F.from_json("_payload", LOGIN_PAYLOAD)
+    return out.select("login_id", "user_id", p.ip.alias("ip"), p.type.alias("type"),
+                      F.timestamp_micros(p.ts_us).alias("ts"), "first_login_id")
+
+
+ORDER_STEP = "struct<msg_id:bigint,orderid:string,behave:string,arrival_us:bigint>"
+ALARM_STEP = "struct<alarm_id:bigint,event_time:bigint>"
+
+
+def _outcome_stream(spark: SparkSession, actions: DataFrame, key: str, ts: str, id_col: str,
+                    start: F.Column, nxt: F.Column, payload: F.Column, work_dir: str,
+                    trigger: dict | None, close: bool) -> DataFrame:
+    from tidemark.streaming.stateful import followed_by_within
+    prepared = actions.select(key, id_col, ts, start.alias("_start"), nxt.alias("_next"),
+                              payload.alias("_payload"))
+    control = f"{work_dir}/control"
+    open_input(spark, prepared.schema, control)
+
+    def build(df: DataFrame) -> DataFrame:
+        return followed_by_within(df.withWatermark(ts, "0 seconds"), key, ts, id_col, "_start",
+                                  "_next", "_payload", 3_000_000)
+
+    def start_run(trig):
+        writer = build(punctuated(spark, prepared, control).drop(EOS)).writeStream \
+            .outputMode("append").format("parquet").option("path", f"{work_dir}/out")
+        run(writer, f"{work_dir}/checkpoint", trig)
+    start_run(trigger)
+    if close:
+        close_input(spark, prepared.schema, control, ts)
+        start_run({"availableNow": True})
+    return spark.read.parquet(f"{work_dir}/out").filter(F.col(key).isNotNull())
+
+
+def stream_order_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
+                          trigger: dict | None = None, close: bool = True,
+                          source_path: str | None = None) -> DataFrame:
+    """Streaming order-then-pay outcomes; open attempts time out as the watermark passes them."""
+    from tidemark.plans.orders import order_fields
+    msgs = stream_table(spark, data_dir, "order_messages", path=source_path)
+    actions = order_fields(msgs).filter(F.col("userid").isNotNull())
+    payload = F.to_json(F.struct("msg_id", "orderid", "behave",
+                                 F.unix_micros("arrival_ts").alias("arrival_us")))
+    out = _outcome_stream(spark, actions, "userid", "arrival_ts", "msg_id",
+                          F.col("behave") == "order", F.col("behave") == "pay", payload, work_dir,
+                          trigger, close)
+    def step(text: str) -> F.Column:
+        p = F.from_json(text, ORDER_STEP)
+        return F.when(F.col(text).isNotNull(), F.struct(
+            p.msg_id.alias("msg_id"), p.orderid.alias("orderid"), p.behave.alias("behave"),
+            F.timestamp_micros(p.arrival_us).alias("arrival_ts")))
+    return out.select("msg_id", "userid", "outcome", step("start").alias("start"),
+                      step("next").alias("next"))
+
+
+def stream_alarm_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
+                          trigger: dict | None = None, close: bool = True,
+                          source_path: str | None = None) -> DataFrame:
+    """Streaming alarm monitor: CRITICAL alarms cleared within 3 s, or timed out."""
+    alarms = stream_table(spark, data_dir, "alarm_events", path=source_path) \
+        .withColumn("_ts", F.timestamp_millis("event_time"))
+    payload = F.to_json(F.struct("alarm_id", "event_time"))
+    out = _outcome_stream(spark, alarms, "resource_id", "_ts", "alarm_id",
+                          F.col("severity") == "CRITICAL", F.col("severity") == "CLEAR", payload,
+                          work_dir, trigger, close)
+    out = out.filter(F.col("outcome") != "discard")
+    s, n = F.from_json("start", ALARM_STEP), F.from_json("next", ALARM_STEP)
+    return out.select("alarm_id", "resource_id", s.event_time.alias("event_time"),
+                      F.when(F.col("outcome") == "match", F.lit("cleared")).otherwise(F.lit("timeout"))
+                      .alias("outcome"), n.alarm_id.alias("clear_alarm_id"))
