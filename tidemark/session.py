@@ -57,9 +57,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"
 
 
+BLOCKS_PER_PARTITION = 4
+
+
 def block_count(spark: SparkSession) -> int:
     """Number of ordered blocks used by the sequence operators.
 
-    One block per shuffle partition keeps each block about one task's worth of rows.
+    A few blocks per shuffle partition keep each block well under one task's
+    worth of rows and even out how block ids hash onto partitions.
     """
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(1, BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
