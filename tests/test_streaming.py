@@ -100,3 +100,18 @@ def test_stream_alarm_outcomes_equal_table(spark, sf001):
     src, work = _chunked_copy(spark, sf001, "alarm_events", ["event_time", "alarm_id"], 3)
     got = jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src)
     _same(got, alarms.alarm_clear_or_timeout(spark, sf001))
+
+
+def test_stream_student_lookup_equals_table(spark, sf001):
+    from tidemark.plans import logins
+    src, work = _chunked_copy(spark, sf001, "logins", ["ts", "login_id"], 2)
+    _same(jobs.stream_student_lookup(spark, sf001, work, source_path=src),
+          logins.student_lookup_enrich(spark, sf001))
+
+
+def test_monitor_metrics_per_batch(spark, sf001):
+    src, work = _chunked_copy(spark, sf001, "sensor_readings", ["arrival_ts", "reading_id"], 3)
+    jobs.monitored_readings(spark, sf001, work, source_path=src, max_files_per_trigger=1)
+    m = spark.read.parquet(f"{work}/monitor/metrics").collect()
+    assert len(m) >= 2 and sum(r.events for r in m) == scan_table(spark, sf001, "sensor_readings").count()
+    assert all(r.min <= r.p50 <= r.p99 <= r.max for r in m)

@@ -14,8 +14,12 @@ HISTOGRAM_QUANTILES = [("p50", 0.5), ("p75", 0.75), ("p95", 0.95), ("p98", 0.98)
 def latest(df: DataFrame, order: list[str], keep: int) -> DataFrame:
     """The last ``keep`` rows along ``order`` (numeric or timestamp columns, unique overall).
 
-    Rows are counted from the end with a running count over ordered blocks.
+    Rows are counted from the end with a running count over ordered blocks;
+    when the input has no more than ``keep`` rows (one count, no shuffle) it is
+    returned as it is.
     """
+    if df.count() <= keep:
+        return df
     neg = []
     out = df
     for i, c in enumerate(order):

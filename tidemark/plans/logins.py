@@ -75,7 +75,11 @@ def login_alert_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login with its account's first student record rendered as '[name, password]'."""
-    logins = _logins(spark, data_dir).select("login_id", "user_id")
+    return render_first_student(_logins(spark, data_dir).select("login_id", "user_id"), spark, data_dir)
+
+
+def render_first_student(logins: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """``login_id, user_id, result`` for the given logins, reading the student table now."""
     dim = _students_by_name(spark, data_dir, ["name", "password"])
     joined = lookups.enrich(logins, "user_id", dim)
     rendered = F.concat(F.lit("["), F.trim("name"), F.lit(", "),

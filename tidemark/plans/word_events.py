@@ -236,3 +236,9 @@ def write_parsed_with_rejects(spark: SparkSession, data_dir: str, out_dir: str)
     """Write valid events and the quarantine in one pass over the lines."""
     tagged = ingest.tag_word_events(_lines(spark, data_dir))
     tagged.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+
+
+def write_lateness_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the on-time window sums and the late-data side output as two tables."""
+    late_data_side_output(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/sums")
+    late_events(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/late")

@@ -141,24 +141,29 @@ class MonitoredSink:
         obs = Observation(f"monitor_{batch_id}")
         v = F.col(self.value)
         observed = batch.observe(obs, F.count(F.lit(1)).alias("events"),
-                                 F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"))
+                                 F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+                                 F.percentile_approx(v, [0.5, 0.75, 0.95, 0.99], 10_000).alias("q"))
         observed.write.mode("overwrite").parquet(f"{self.path}/rows/batch_id={batch_id}")
         figures = obs.get
+        q = figures.get("q") or [None] * 4
         batch.sparkSession.createDataFrame(
-            [(batch_id, int(figures["events"]), int(figures["n"]))],
-            "batch_id bigint, events bigint, n bigint") \
+            [(batch_id, int(figures["events"]), int(figures["n"]), figures.get("min"),
+              figures.get("max"), *[None if x is None else float(x) for x in q])],
+            "batch_id bigint, events bigint, n bigint, min double, max double, "
+            "p50 double, p75 double, p95 double, p99 double") \
             .write.mode("overwrite").parquet(f"{self.path}/metrics/batch_id={batch_id}")
 
 
 def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
                        trigger: dict | None = None, recent: int = 10_000_000,
-                       source_path: str | None = None) -> DataFrame:
+                       source_path: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream readings through a monitored pass-through; return the final metrics row.
 
     ``events`` adds up the per-batch counts; the histogram covers the latest
     ``recent`` non-null readings of the passed-through table.
     """
-    readings = stream_table(spark, data_dir, "sensor_readings", path=source_path)
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger, path=source_path)
     sink = MonitoredSink(f"{work_dir}/monitor", "reading")
     run(readings.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint",
         trigger or {"availableNow": True})
@@ -269,3 +274,18 @@ def stream_alarm_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
     return out.select("alarm_id", "resource_id", s.event_time.alias("event_time"),
                       F.when(F.col("outcome") == "match", F.lit("cleared")).otherwise(F.lit("timeout"))
                       .alias("outcome"), n.alarm_id.alias("clear_alarm_id"))
+
+
+def stream_student_lookup(spark: SparkSession, data_dir: str, work_dir: str,
+                          trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+    """Streaming account lookups: every micro-batch of logins is enriched against a fresh
+    read of the student table, so changes to the dimension are seen by the next batch."""
+    from tidemark.plans.logins import render_first_student
+    logins = stream_table(spark, data_dir, "logins", path=source_path).select("login_id", "user_id")
+    out = f"{work_dir}/out"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        render_first_student(df, spark, data_dir).write.mode("overwrite") \
+            .parquet(f"{out}/batch_id={batch_id}")
+    run(logins.writeStream.foreachBatch(batch), f"{work_dir}/checkpoint", trigger)
+    return spark.read.parquet(out).drop("batch_id")
