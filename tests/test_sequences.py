@@ -70,3 +70,16 @@ def test_neighbours_across_buckets(spark):
     for r in got:
         assert (r.prev_1.id if r.prev_1 else None) == (r.id - 1 if r.id >= 1 else None)
         assert (r.next_1.id if r.next_1 else None) == (r.id + 1 if r.id < 39 else None)
+
+
+def test_match_sequence_named_steps(spark):
+    rows = [(1, "u", "view", 0), (2, "u", "click", 500), (3, "u", "purchase", 900),
+            (4, "v", "view", 0), (5, "v", "click", 500), (6, "v", "purchase", 5000),
+            (7, "w", "view", 0), (8, "w", "view", 100), (9, "w", "click", 200), (10, "w", "purchase", 300)]
+    df = spark.createDataFrame([(i, u, b, _t(ms)) for i, u, b, ms in rows],
+                               "id bigint, user string, kind string, ts timestamp")
+    steps = [("view", F.col("kind") == "view"), ("click", F.col("kind") == "click"),
+             ("buy", F.col("kind") == "purchase")]
+    got = patterns.match_sequence(df, ["user"], F.unix_micros("ts"), ["ts", "id"], steps,
+                                  3_000_000, ["id", "kind"]).collect()
+    assert {(r.user, r.view.id, r.click.id, r.buy.id) for r in got} == {("u", 1, 2, 3), ("w", 8, 9, 10)}

@@ -115,3 +115,12 @@ def test_monitor_metrics_per_batch(spark, sf001):
     m = spark.read.parquet(f"{work}/monitor/metrics").collect()
     assert len(m) >= 2 and sum(r.events for r in m) == scan_table(spark, sf001, "sensor_readings").count()
     assert all(r.min <= r.p50 <= r.p99 <= r.max for r in m)
+
+
+def test_stream_window_join_equals_table(spark, sf001):
+    from tidemark.plans import people
+    gsrc, work = _chunked_copy(spark, sf001, "grades", ["ts", "grade_id"], 2)
+    ssrc, _ = _chunked_copy(spark, sf001, "salaries", ["ts", "salary_id"], 2)
+    got = jobs.stream_grade_salary_join(spark, sf001, work, grades_path=gsrc, salaries_path=ssrc,
+                                        delay="1 day")
+    _same(got, people.grade_salary_window_join(spark, sf001))

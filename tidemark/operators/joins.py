@@ -28,3 +28,16 @@ def window_join(left: DataFrame, right: DataFrame, key: str, ts: str, size_us: i
     return (out.withColumn("window_start", F.timestamp_micros("_w"))
                .withColumn("window_end", F.timestamp_micros(F.col("_w") + F.lit(size_us)))
                .drop("_w"))
+
+
+def stream_window_join(left: DataFrame, right: DataFrame, key: str, ts: str, size: str,
+                       delay: str, left_cols: list[str], right_cols: list[str]) -> DataFrame:
+    """Stream-stream form of ``window_join``: both inputs watermarked by ``delay`` and
+    joined on key and equal ``window(ts, size)``; state of a window is dropped once both
+    watermarks have passed it."""
+    lw = left.withWatermark(ts, delay).select(key, F.window(ts, size).alias("_win"), *left_cols)
+    rw = right.withWatermark(ts, delay).select(F.col(key).alias("_rkey"),
+                                               F.window(ts, size).alias("_rwin"), *right_cols)
+    out = lw.join(rw, (lw[key] == rw["_rkey"]) & (lw["_win"] == rw["_rwin"]), "inner")
+    return out.select(key, F.col("_win.start").alias("window_start"),
+                      F.col("_win.end").alias("window_end"), *left_cols, *right_cols)

@@ -168,14 +168,22 @@ def normalize_time_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last second of each reading's local calendar day in Asia/Shanghai."""
-    day = F.date_format(times.local_wall_clock("arrival_ts", ZONE), "yyyy-MM-dd")
-    return _readings(spark, data_dir).select(
-        "reading_id", F.concat(day, F.lit(" 00:00:00")).alias("day_start"),
-        F.concat(day, F.lit(" 23:59:59")).alias("day_end"))
+    start, end = day_bounds("arrival_ts", ZONE)
+    return _readings(spark, data_dir).select("reading_id", start.alias("day_start"),
+                                             end.alias("day_end"))
+
+
+def day_bounds(ts: str | None, zone: str):
+    """First and last second ('yyyy-MM-dd HH:mm:ss') of the local day of ``ts``, or of today."""
+    instant = F.current_timestamp() if ts is None else F.col(ts)
+    day = F.date_format(times.local_wall_clock(instant, zone), "yyyy-MM-dd")
+    return F.concat(day, F.lit(" 00:00:00")), F.concat(day, F.lit(" 23:59:59"))
 
 
 def shift_days(ts: str, days: int, zone: str):
-    local = times.local_wall_clock(ts, zone)
+    """Move ``ts`` by calendar ``days`` in local time of ``zone``, truncated to seconds;
+    a null time means now."""
+    local = times.local_wall_clock(F.coalesce(F.col(ts), F.current_timestamp()), zone)
     moved = F.timestamp_add("DAY", F.lit(days), local)
     return F.date_trunc("second", F.to_utc_timestamp(moved, zone))
 

@@ -82,3 +82,9 @@ def order_sequence_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFr
 def alarm_clear_or_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming alarm monitor keeping open CRITICAL alarms in state with timeouts."""
     return jobs.stream_alarm_outcomes(spark, data_dir, fresh_dir(spark, "alarm_outcomes_stream"))
+
+
+def grade_salary_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-stream join of grades and salaries by name inside 2-second windows."""
+    return jobs.stream_grade_salary_join(spark, data_dir, fresh_dir(spark, "grade_salary_stream"),
+                                         delay="1 day")

@@ -36,3 +36,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
         # A glob matches the table whether it is stored as one file or as a folder.
         location = location[:-1] + "[" + location[-1] + "]"
     return reader.parquet(location)
+
+
+def line_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row (``value``) per text line of the files arriving in a folder, read in parallel."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(location)

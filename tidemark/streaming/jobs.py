@@ -289,3 +289,16 @@ def stream_student_lookup(spark: SparkSession, data_dir: str, work_dir: str,
             .parquet(f"{out}/batch_id={batch_id}")
     run(logins.writeStream.foreachBatch(batch), f"{work_dir}/checkpoint", trigger)
     return spark.read.parquet(out).drop("batch_id")
+
+
+def stream_grade_salary_join(spark: SparkSession, data_dir: str, work_dir: str,
+                             trigger: dict | None = None, grades_path: str | None = None,
+                             salaries_path: str | None = None, delay: str = "60 seconds") -> DataFrame:
+    """Streaming join of the grade and salary streams inside 2-second windows."""
+    from tidemark.operators.joins import stream_window_join
+    grades = stream_table(spark, data_dir, "grades", path=grades_path)
+    salaries = stream_table(spark, data_dir, "salaries", path=salaries_path)
+    pairs = stream_window_join(grades, salaries, "name", "ts", "2 seconds", delay,
+                               ["grade_id", "grade"], ["salary_id", "salary"])
+    return _appended(spark, pairs, work_dir, trigger).select(
+        "grade_id", "salary_id", "name", "window_start", "window_end", "grade", "salary")
