@@ -31,9 +31,9 @@ def _same(a, b):
 
 def test_streaming_word_count_equals_batch_and_resumes(spark, sf001):
     src, work = _chunked_copy(spark, sf001, "corpus_lines", ["arrival_ts", "line_id"], 4)
-    first = jobs.word_totals(spark, sf001, work, trigger={"availableNow": True}, source_path=src)
+    first = jobs.word_totals(spark, sf001, work, trigger={"availableNow": True}, source_path=src, pace=1)
     # A restart on the same checkpoint reads nothing new and keeps every total.
-    again = jobs.word_totals(spark, sf001, work, source_path=src)
+    again = jobs.word_totals(spark, sf001, work, source_path=src, pace=1)
     batch = words.batch_word_count(spark, sf001)
     _same(first, batch)
     _same(again, batch)
@@ -41,14 +41,14 @@ def test_streaming_word_count_equals_batch_and_resumes(spark, sf001):
 
 def test_streaming_sessions_equal_batch(spark, sf001):
     src, work = _chunked_copy(spark, sf001, "count_lines", ["arrival_ts", "line_id"], 3)
-    got = jobs.closed_sessions(spark, sf001, work, source_path=src)
+    got = jobs.closed_sessions(spark, sf001, work, source_path=src, pace=1)
     _same(got, count_lines.arrival_session_sum(spark, sf001))
 
 
 def test_early_window_results_equal_tumbling(spark, sf001):
     from tidemark.plans import word_events
     src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
-    got = jobs.early_window_sums(spark, sf001, work, source_path=src)
+    got = jobs.early_window_sums(spark, sf001, work, source_path=src, pace=1)
     _same(got, word_events.tumbling_event_window(spark, sf001))
 
 
@@ -77,35 +77,35 @@ def test_topic_consumer(spark, sf001):
 def test_stream_count_windows_equal_table(spark, sf001):
     from tidemark.plans import count_lines as cl
     src, work = _chunked_copy(spark, sf001, "count_lines", ["arrival_ts", "line_id"], 3)
-    got = jobs.stream_count_windows(spark, sf001, work, 4, 3, source_path=src)
+    got = jobs.stream_count_windows(spark, sf001, work, 4, 3, source_path=src, pace=1)
     _same(got, cl.count_window_sliding_sum(spark, sf001))
 
 
 def test_stream_login_alerts_equal_table(spark, sf001):
     from tidemark.plans import logins
     src, work = _chunked_copy(spark, sf001, "logins", ["ts", "login_id"], 3)
-    got = jobs.stream_login_alerts(spark, sf001, work, source_path=src)
+    got = jobs.stream_login_alerts(spark, sf001, work, source_path=src, pace=1)
     _same(got, logins.login_failure_alerts(spark, sf001))
 
 
 def test_stream_order_outcomes_equal_table(spark, sf001):
     from tidemark.plans import orders
     src, work = _chunked_copy(spark, sf001, "order_messages", ["arrival_ts", "msg_id"], 3)
-    got = jobs.stream_order_outcomes(spark, sf001, work, source_path=src)
+    got = jobs.stream_order_outcomes(spark, sf001, work, source_path=src, pace=1)
     _same(got, orders.order_sequence_outcomes(spark, sf001))
 
 
 def test_stream_alarm_outcomes_equal_table(spark, sf001):
     from tidemark.plans import alarms
     src, work = _chunked_copy(spark, sf001, "alarm_events", ["event_time", "alarm_id"], 3)
-    got = jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src)
+    got = jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src, pace=1)
     _same(got, alarms.alarm_clear_or_timeout(spark, sf001))
 
 
 def test_stream_student_lookup_equals_table(spark, sf001):
     from tidemark.plans import logins
     src, work = _chunked_copy(spark, sf001, "logins", ["ts", "login_id"], 2)
-    _same(jobs.stream_student_lookup(spark, sf001, work, source_path=src),
+    _same(jobs.stream_student_lookup(spark, sf001, work, source_path=src, pace=1),
           logins.student_lookup_enrich(spark, sf001))
 
 
@@ -122,5 +122,16 @@ def test_stream_window_join_equals_table(spark, sf001):
     gsrc, work = _chunked_copy(spark, sf001, "grades", ["ts", "grade_id"], 2)
     ssrc, _ = _chunked_copy(spark, sf001, "salaries", ["ts", "salary_id"], 2)
     got = jobs.stream_grade_salary_join(spark, sf001, work, grades_path=gsrc, salaries_path=ssrc,
-                                        delay="1 day")
+                                        delay="1 day", pace=1)
     _same(got, people.grade_salary_window_join(spark, sf001))
+
+
+def test_stream_repaired_sums_and_late_output_equal_table(spark, sf001):
+    from tidemark.plans import word_events
+    src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
+    got = jobs.stream_repaired_window_sums(spark, sf001, work, source_path=src, pace=1)
+    _same(got, word_events.word_event_tumbling_sum(spark, sf001))
+    src2, work2 = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
+    sums, late = jobs.stream_late_side_output(spark, sf001, work2, source_path=src2, pace=1)
+    _same(sums, word_events.late_data_side_output(spark, sf001))
+    _same(late, word_events.late_events(spark, sf001))

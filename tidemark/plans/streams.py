@@ -88,3 +88,14 @@ def grade_salary_window_join_stream(spark: SparkSession, data_dir: str) -> DataF
     """Stream-stream join of grades and salaries by name inside 2-second windows."""
     return jobs.stream_grade_salary_join(spark, data_dir, fresh_dir(spark, "grade_salary_stream"),
                                          delay="1 day")
+
+
+def word_event_tumbling_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming 5-second word sums on event times repaired to the source's running maximum."""
+    return jobs.stream_repaired_window_sums(spark, data_dir, fresh_dir(spark, "repaired_sums_stream"))
+
+
+def late_data_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming on-time 10-second word sums; late events are stored as a side table."""
+    sums, _late = jobs.stream_late_side_output(spark, data_dir, fresh_dir(spark, "late_output_stream"))
+    return sums

@@ -18,12 +18,12 @@ from tidemark.streaming.runner import (EOS, ChangelogSink, close_input, open_inp
 
 
 def word_totals(spark: SparkSession, data_dir: str, work_dir: str, trigger: dict | None = None,
-                source_path: str | None = None) -> DataFrame:
+                source_path: str | None = None, pace: int | None = None) -> DataFrame:
     """Running word totals of the prose stream; each micro-batch publishes the changed totals.
 
     Returns the final total per word (the last published value).
     """
-    lines = stream_table(spark, data_dir, "corpus_lines", path=source_path).select("value")
+    lines = stream_table(spark, data_dir, "corpus_lines", pace, path=source_path).select("value")
     counts = text.word_count(text.tokenize(lines, keep=()))
     sink = ChangelogSink(f"{work_dir}/totals")
     run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint",
@@ -32,13 +32,14 @@ def word_totals(spark: SparkSession, data_dir: str, work_dir: str, trigger: dict
 
 
 def early_window_sums(spark: SparkSession, data_dir: str, work_dir: str,
-                      trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+                      trigger: dict | None = None, source_path: str | None = None,
+                      pace: int | None = None) -> DataFrame:
     """5-second word sums of event time, publishing partial sums of open windows at every trigger.
 
     No watermark is set, so windows stay open until the stream ends and no
     valid event is dropped. Returns the last value published per window.
     """
-    lines = stream_table(spark, data_dir, "word_lines", path=source_path)
+    lines = stream_table(spark, data_dir, "word_lines", pace, path=source_path)
     events = ingest.word_events(lines)
     sums = events.groupBy("word", F.window("event_ts", "5 seconds").alias("w")).agg(
         F.sum("count").cast("bigint").alias("sum"))
@@ -68,13 +69,13 @@ def _closing_run(spark: SparkSession, data: DataFrame, build, work_dir: str, tim
 
 def closed_sessions(spark: SparkSession, data_dir: str, work_dir: str,
                     trigger: dict | None = None, close: bool = True,
-                    source_path: str | None = None) -> DataFrame:
+                    source_path: str | None = None, pace: int | None = None) -> DataFrame:
     """Word sessions of arrival time (5 s of silence), each appended once after it closes.
 
     Open sessions live in the state store across micro-batches and restarts;
     ``close`` marks the end of input, which closes every session still open.
     """
-    lines = stream_table(spark, data_dir, "count_lines", path=source_path)
+    lines = stream_table(spark, data_dir, "count_lines", pace, path=source_path)
     pairs = ingest.count_pairs(lines).select("arrival_ts", "word", "n")
 
     def build(df: DataFrame) -> DataFrame:
@@ -90,13 +91,13 @@ def closed_sessions(spark: SparkSession, data_dir: str, work_dir: str,
 
 def watermarked_event_windows(spark: SparkSession, data_dir: str, work_dir: str,
                               trigger: dict | None = None, close: bool = True,
-                              source_path: str | None = None) -> DataFrame:
+                              source_path: str | None = None, pace: int | None = None) -> DataFrame:
     """Native streaming 10-second word sums with a 5-second watermark, appended when closed.
 
     Rows that arrive after their window's state has been dropped are ignored,
     as the streaming engine does; ``close`` flushes the windows still open.
     """
-    lines = stream_table(spark, data_dir, "word_lines", path=source_path)
+    lines = stream_table(spark, data_dir, "word_lines", pace, path=source_path)
     events = ingest.word_events(lines).select("event_ts", "word", "count")
 
     def build(df: DataFrame) -> DataFrame:
@@ -157,13 +158,15 @@ class MonitoredSink:
 def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
                        trigger: dict | None = None, recent: int = 10_000_000,
                        source_path: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       pace: int | None = None) -> DataFrame:
     """Stream readings through a monitored pass-through; return the final metrics row.
 
     ``events`` adds up the per-batch counts; the histogram covers the latest
     ``recent`` non-null readings of the passed-through table.
     """
-    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger, path=source_path)
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger or pace,
+                            path=source_path)
     sink = MonitoredSink(f"{work_dir}/monitor", "reading")
     run(readings.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint",
         trigger or {"availableNow": True})
@@ -182,10 +185,11 @@ def _appended(spark: SparkSession, out: DataFrame, work_dir: str, trigger: dict
 
 
 def stream_count_windows(spark: SparkSession, data_dir: str, work_dir: str, size: int, slide: int,
-                         trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+                         trigger: dict | None = None, source_path: str | None = None,
+                         pace: int | None = None) -> DataFrame:
     """Streaming count windows per word of the 'N word' line stream."""
     from tidemark.streaming.stateful import count_windows
-    lines = stream_table(spark, data_dir, "count_lines", path=source_path)
+    lines = stream_table(spark, data_dir, "count_lines", pace, path=source_path)
     pairs = ingest.count_pairs(lines)
     return _appended(spark, count_windows(pairs, "word", ["arrival_ts", "line_id"], "n", size, slide),
                      work_dir, trigger)
@@ -195,10 +199,11 @@ LOGIN_PAYLOAD = "struct<ip:string,type:string,ts_us:bigint>"
 
 
 def stream_login_alerts(spark: SparkSession, data_dir: str, work_dir: str,
-                        trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+                        trigger: dict | None = None, source_path: str | None = None,
+                        pace: int | None = None) -> DataFrame:
     """Streaming failed-login alerts: three adjacent failures of one account within 3 s."""
     from tidemark.streaming.stateful import consecutive_steps
-    logins = stream_table(spark, data_dir, "logins", path=source_path)
+    logins = stream_table(spark, data_dir, "logins", pace, path=source_path)
     prepared = logins.select("user_id", "login_id", F.unix_micros("ts").alias("_t"),
                              (F.col("type") == "fail").alias("_fail"),
                              F.to_json(F.struct("ip", "type", F.unix_micros("ts").alias("ts_us")))
@@ -240,10 +245,10 @@ def _outcome_stream(spark: SparkSession, actions: DataFrame, key: str, ts: str,
 
 def stream_order_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
                           trigger: dict | None = None, close: bool = True,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, pace: int | None = None) -> DataFrame:
     """Streaming order-then-pay outcomes; open attempts time out as the watermark passes them."""
     from tidemark.plans.orders import order_fields
-    msgs = stream_table(spark, data_dir, "order_messages", path=source_path)
+    msgs = stream_table(spark, data_dir, "order_messages", pace, path=source_path)
     actions = order_fields(msgs).filter(F.col("userid").isNotNull())
     payload = F.to_json(F.struct("msg_id", "orderid", "behave",
                                  F.unix_micros("arrival_ts").alias("arrival_us")))
@@ -261,9 +266,9 @@ def stream_order_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
 
 def stream_alarm_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
                           trigger: dict | None = None, close: bool = True,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, pace: int | None = None) -> DataFrame:
     """Streaming alarm monitor: CRITICAL alarms cleared within 3 s, or timed out."""
-    alarms = stream_table(spark, data_dir, "alarm_events", path=source_path) \
+    alarms = stream_table(spark, data_dir, "alarm_events", pace, path=source_path) \
         .withColumn("_ts", F.timestamp_millis("event_time"))
     payload = F.to_json(F.struct("alarm_id", "event_time"))
     out = _outcome_stream(spark, alarms, "resource_id", "_ts", "alarm_id",
@@ -277,11 +282,12 @@ def stream_alarm_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
 
 
 def stream_student_lookup(spark: SparkSession, data_dir: str, work_dir: str,
-                          trigger: dict | None = None, source_path: str | None = None) -> DataFrame:
+                          trigger: dict | None = None, source_path: str | None = None,
+                          pace: int | None = None) -> DataFrame:
     """Streaming account lookups: every micro-batch of logins is enriched against a fresh
     read of the student table, so changes to the dimension are seen by the next batch."""
     from tidemark.plans.logins import render_first_student
-    logins = stream_table(spark, data_dir, "logins", path=source_path).select("login_id", "user_id")
+    logins = stream_table(spark, data_dir, "logins", pace, path=source_path).select("login_id", "user_id")
     out = f"{work_dir}/out"
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -293,12 +299,71 @@ def stream_student_lookup(spark: SparkSession, data_dir: str, work_dir: str,
 
 def stream_grade_salary_join(spark: SparkSession, data_dir: str, work_dir: str,
                              trigger: dict | None = None, grades_path: str | None = None,
-                             salaries_path: str | None = None, delay: str = "60 seconds") -> DataFrame:
+                             salaries_path: str | None = None, delay: str = "60 seconds",
+                             pace: int | None = None) -> DataFrame:
     """Streaming join of the grade and salary streams inside 2-second windows."""
     from tidemark.operators.joins import stream_window_join
-    grades = stream_table(spark, data_dir, "grades", path=grades_path)
-    salaries = stream_table(spark, data_dir, "salaries", path=salaries_path)
+    grades = stream_table(spark, data_dir, "grades", pace, path=grades_path)
+    salaries = stream_table(spark, data_dir, "salaries", pace, path=salaries_path)
     pairs = stream_window_join(grades, salaries, "name", "ts", "2 seconds", delay,
                                ["grade_id", "grade"], ["salary_id", "salary"])
     return _appended(spark, pairs, work_dir, trigger).select(
         "grade_id", "salary_id", "name", "window_start", "window_end", "grade", "salary")
+
+
+def _repaired_events(spark: SparkSession, data_dir: str, source_path: str | None,
+                     pace: int | None = None) -> DataFrame:
+    from tidemark.streaming.stateful import source_time_maxima
+    lines = stream_table(spark, data_dir, "word_lines", pace, path=source_path)
+    events = ingest.word_events(lines).select(
+        F.lit("word_lines").alias("source"), "line_id", F.unix_micros("arrival_ts").alias("arrival_us"),
+        "word", "count", "event_ms")
+    return source_time_maxima(events, "source", ["arrival_us", "line_id"], "event_ms")
+
+
+def stream_repaired_window_sums(spark: SparkSession, data_dir: str, work_dir: str,
+                                trigger: dict | None = None, source_path: str | None = None,
+                                pace: int | None = None) -> DataFrame:
+    """Streaming 5-second word sums on replace-by-maximum event time.
+
+    A first query repairs each event's time with the source's running maximum
+    (kept in state) and stores the events; a second query sums the stored events
+    per word and window and publishes updated sums. Returns the last sums.
+    """
+    repaired = _repaired_events(spark, data_dir, source_path, pace).withColumn(
+        "ts_fixed", F.timestamp_millis("seen_ms"))
+    writer = repaired.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/events")
+    run(writer, f"{work_dir}/checkpoint_events", trigger)
+    stored = spark.readStream.schema(spark.read.parquet(f"{work_dir}/events").schema) \
+        .parquet(f"{work_dir}/events")
+    sums = stored.groupBy("word", F.window("ts_fixed", "5 seconds").alias("w")).agg(
+        F.sum("count").cast("bigint").alias("sum"))
+    sums = sums.select("word", F.col("w.start").alias("window_start"),
+                       F.col("w.end").alias("window_end"), "sum")
+    sink = ChangelogSink(f"{work_dir}/sums")
+    run(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint_sums",
+        trigger)
+    return sink.latest(spark, ["word", "window_start"]).select("word", "window_start",
+                                                              "window_end", "sum")
+
+
+def stream_late_side_output(spark: SparkSession, data_dir: str, work_dir: str,
+                            trigger: dict | None = None, source_path: str | None = None,
+                            delay_ms: int = 5_000, size_ms: int = 10_000,
+                            pace: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Streaming late-data split: each event is tagged against the watermark in force when it
+    arrived (state carries the source's greatest event time), tagged events are stored, and
+    on-time events are summed per word and window. Returns (on-time sums, late events).
+    """
+    from tidemark.operators.lateness import classify_lateness
+    tagged = _repaired_events(spark, data_dir, source_path, pace).withColumn(
+        "watermark_ms", F.col("seen_before_ms") - F.lit(delay_ms))
+    tagged = classify_lateness(tagged, "event_ms", size_ms, 0)
+    writer = tagged.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/tagged")
+    run(writer, f"{work_dir}/checkpoint", trigger)
+    stored = spark.read.parquet(f"{work_dir}/tagged")
+    sums = stored.filter(F.col("lateness") == "on_time").groupBy("word", "window_start", "window_end") \
+        .agg(F.sum("count").cast("bigint").alias("sum"))
+    late = stored.filter(F.col("lateness") == "late").select("line_id", "word", "count", "event_ms",
+                                                             "watermark_ms")
+    return sums, late

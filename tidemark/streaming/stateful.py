@@ -127,3 +127,35 @@ def followed_by_within(stream: DataFrame, key: str, ts: str, id_col: str, is_sta
     return prepared.groupBy(key).applyInPandasWithState(
         step, f"{key} string, {id_col} long, outcome string, start_us long, start string, next string",
         "sid long, sus long, spay string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def source_time_maxima(stream: DataFrame, source: str, order: list[str], event_ms: str) -> DataFrame:
+    """Per source, the greatest event time before each row (``seen_before_ms``) and up to and
+    including it (``seen_ms``), carried across micro-batches in state.
+
+    This is the per-row watermark basis of a source: ``seen_before_ms - delay`` is
+    the bounded watermark in force when the row arrived, and ``seen_ms`` its
+    replace-by-maximum time. Rows of one source are processed in ``order``.
+    """
+    fields = [f for f in stream.schema.fields]
+    out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    out_ddl += ", seen_before_ms long, seen_ms long"
+    names = [f.name for f in fields]
+
+    def step(k, batches, state: GroupState):
+        seen = state.get[0] if state.exists else None
+        rows = _sorted(batches, order)
+        if not len(rows):
+            yield pd.DataFrame(columns=names + ["seen_before_ms", "seen_ms"])
+            return
+        times = rows[event_ms].astype("int64")
+        running = times.cummax() if seen is None else times.cummax().clip(lower=seen)
+        before = running.shift(1)
+        if seen is not None:
+            before.iloc[0] = seen
+        rows = rows.assign(seen_before_ms=before.astype("Int64"), seen_ms=running.astype("int64"))
+        state.update((int(running.iloc[-1]),))
+        yield rows[names + ["seen_before_ms", "seen_ms"]]
+
+    return stream.groupBy(source).applyInPandasWithState(
+        step, out_ddl, "seen long", "append", GroupStateTimeout.NoTimeout)
