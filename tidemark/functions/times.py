@@ -56,14 +56,20 @@ RENDER_PATTERNS = [
 
 
 def local_wall_clock(ts: Column | str, zone: str) -> Column:
-    """The wall-clock time of instant ``ts`` in ``zone`` (valid in a UTC session)."""
-    return F.from_utc_timestamp(to_col(ts), zone)
+    """The wall-clock time (``timestamp_ntz``) of instant ``ts`` in ``zone``, whatever the
+    session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit(zone), to_col(ts).cast("timestamp_ntz"))
+
+
+def local_to_instant(wall: Column, zone: str) -> Column:
+    """The instant at which the clocks of ``zone`` show wall-clock time ``wall`` (``timestamp_ntz``)."""
+    return F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
 
 
 def parse_local_time(text: Column | str, zone: str) -> Column:
     """Instant of a local time string in one of ``TIME_PATTERNS``; null when none fits
     or the date or time does not exist."""
     t = to_col(text)
-    local = F.coalesce(*[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(pattern)))
-                         for pattern, shape in TIME_PATTERNS])
-    return F.to_utc_timestamp(local, zone)
+    parsed = F.coalesce(*[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(pattern)))
+                          for pattern, shape in TIME_PATTERNS])
+    return local_to_instant(parsed.cast("timestamp_ntz"), zone)

@@ -185,7 +185,7 @@ def shift_days(ts: str, days: int, zone: str):
     a null time means now."""
     local = times.local_wall_clock(F.coalesce(F.col(ts), F.current_timestamp()), zone)
     moved = F.timestamp_add("DAY", F.lit(days), local)
-    return F.date_trunc("second", F.to_utc_timestamp(moved, zone))
+    return F.date_trunc("second", times.local_to_instant(moved, zone))
 
 
 def shift_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
