@@ -103,3 +103,19 @@ def test_publish_rows_as_json(spark, sf001):
     assert {r.topic for r in got} == {"student"}
     assert sorted((d["id"], d.get("name"), d.get("password"), d.get("age")) for d in docs) == \
         sorted(want, key=lambda x: x[0])
+
+
+def test_local_times_do_not_depend_on_session_zone(spark, sf001):
+    def run():
+        out = {}
+        for name in ["format_event_times", "event_day_bounds", "normalize_time_strings", "shift_event_days"]:
+            df = getattr(readings, name)(spark, sf001)
+            cols = [c for c in df.columns if c not in ("ts", "shifted")]
+            out[name] = sorted(tuple(r) for r in df.select(*cols).collect())
+        return out
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
