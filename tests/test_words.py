@@ -31,7 +31,7 @@ def test_running_count_hot_word_across_blocks(spark):
     rows = [(i, i, "hot" if i % 4 else f"w{i % 3}") for i in range(1, 400)]
     df = spark.createDataFrame(rows, "line_id bigint, t bigint, word string") \
               .withColumn("pos", F.lit(1))
-    got = text.running_word_count(df, order=["t", "line_id", "pos"]).collect()
+    got = text.running_word_count(df, order=["t", "line_id", "pos"], blocks=9).collect()
     seen = {}
     for r in sorted(got, key=lambda r: r.t):
         seen[r.word] = seen.get(r.word, 0) + 1

@@ -38,14 +38,27 @@ def _as_double(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def block_bounds(df: DataFrame, lead: str, blocks: int) -> list[float]:
-    """Approximate ``1/blocks``-quantiles of the leading order column (one aggregate pass)."""
+MIN_BLOCK_ROWS = 50_000
+
+
+def block_bounds(df: DataFrame, lead: str, blocks: int, min_rows: int = MIN_BLOCK_ROWS) -> list[float]:
+    """Approximate ``1/blocks``-quantiles of the leading order column (one aggregate pass).
+
+    The same pass counts the rows; small inputs get fewer bounds, so that a
+    block holds at least ``min_rows`` rows.
+    """
     if blocks <= 1:
         return []
     probs = [i / blocks for i in range(1, blocks)]
     row = df.select(F.percentile_approx(_as_double(df, lead), probs,
-                                        max(10_000, 20 * blocks)).alias("q")).first()
-    return sorted({float(v) for v in (row["q"] or []) if v is not None})
+                                        max(10_000, 20 * blocks)).alias("q"),
+                    F.count(F.lit(1)).alias("n")).first()
+    quantiles = row["q"] or []
+    wanted = max(1, min(blocks, int(row["n"] or 0) // min_rows)) if min_rows else blocks
+    if wanted < blocks:
+        step = blocks / wanted
+        quantiles = [quantiles[int(round(i * step)) - 1] for i in range(1, wanted)]
+    return sorted({float(v) for v in quantiles if v is not None})
 
 
 def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
@@ -57,12 +70,13 @@ def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
     all blocks its rows fall in. The block of a row is a pure function of its
     value (a binary search over the bounds), so every branch of a plan and every
     re-executed task assigns the same block. Rows of one block with the same key
-    are then ordered by the full ``order`` within the block.
+    are then ordered by the full ``order`` within the block. An explicit
+    ``blocks`` is used as given; the default adapts to the input size.
     """
     if BLOCK in df.columns:
         return df
     n = blocks or block_count(df.sparkSession)
-    inner = block_bounds(df, order[0], n)
+    inner = block_bounds(df, order[0], n, 0 if blocks else MIN_BLOCK_ROWS)
     splits = [float("-inf"), *inner, float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]

@@ -28,7 +28,8 @@ def word_count(tokens: DataFrame, word: str = "word") -> DataFrame:
     return tokens.groupBy(word).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(tokens: DataFrame, order: list[str], word: str = "word") -> DataFrame:
+def running_word_count(tokens: DataFrame, order: list[str], word: str = "word",
+                       blocks: int | None = None) -> DataFrame:
     """For every token, the number of equal words at or before it in ``order``.
 
     This is what an un-windowed streaming count emits: one updated total per
@@ -37,7 +38,7 @@ def running_word_count(tokens: DataFrame, order: list[str], word: str = "word")
     """
     return prefix_aggregate(tokens.withColumn("_one", F.lit(1).cast("bigint")),
                             keys=[word], order=order, value="_one", how="sum",
-                            out="count", inclusive=True).drop("_one")
+                            out="count", inclusive=True, blocks=blocks).drop("_one")
 
 
 def route_by_length(tokens: DataFrame, word: str = "word", pivot: int = 5) -> DataFrame:
