@@ -135,3 +135,10 @@ def test_stream_repaired_sums_and_late_output_equal_table(spark, sf001):
     sums, late = jobs.stream_late_side_output(spark, sf001, work2, source_path=src2, pace=1)
     _same(sums, word_events.late_data_side_output(spark, sf001))
     _same(late, word_events.late_events(spark, sf001))
+
+
+def test_stream_allowed_lateness_equals_table(spark, sf001):
+    from tidemark.plans import word_events
+    src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
+    sums, _ = jobs.stream_late_side_output(spark, sf001, work, source_path=src, pace=1, grace_ms=2)
+    _same(sums, word_events.allowed_lateness_window_sum(spark, sf001))

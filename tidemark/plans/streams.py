@@ -99,3 +99,10 @@ def late_data_side_output_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Streaming on-time 10-second word sums; late events are stored as a side table."""
     sums, _late = jobs.stream_late_side_output(spark, data_dir, fresh_dir(spark, "late_output_stream"))
     return sums
+
+
+def allowed_lateness_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming 10-second word sums whose closed windows still take events for 2 ms."""
+    sums, _late = jobs.stream_late_side_output(spark, data_dir, fresh_dir(spark, "allowed_lateness_stream"),
+                                               grace_ms=2)
+    return sums

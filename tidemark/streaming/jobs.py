@@ -350,19 +350,20 @@ def stream_repaired_window_sums(spark: SparkSession, data_dir: str, work_dir: st
 def stream_late_side_output(spark: SparkSession, data_dir: str, work_dir: str,
                             trigger: dict | None = None, source_path: str | None = None,
                             delay_ms: int = 5_000, size_ms: int = 10_000,
-                            pace: int | None = None) -> tuple[DataFrame, DataFrame]:
+                            pace: int | None = None, grace_ms: int = 0) -> tuple[DataFrame, DataFrame]:
     """Streaming late-data split: each event is tagged against the watermark in force when it
     arrived (state carries the source's greatest event time), tagged events are stored, and
-    on-time events are summed per word and window. Returns (on-time sums, late events).
+    events of windows still open (or within ``grace_ms`` of closing) are summed per word and
+    window. Returns (sums, late events).
     """
     from tidemark.operators.lateness import classify_lateness
     tagged = _repaired_events(spark, data_dir, source_path, pace).withColumn(
         "watermark_ms", F.col("seen_before_ms") - F.lit(delay_ms))
-    tagged = classify_lateness(tagged, "event_ms", size_ms, 0)
+    tagged = classify_lateness(tagged, "event_ms", size_ms, grace_ms)
     writer = tagged.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/tagged")
     run(writer, f"{work_dir}/checkpoint", trigger)
     stored = spark.read.parquet(f"{work_dir}/tagged")
-    sums = stored.filter(F.col("lateness") == "on_time").groupBy("word", "window_start", "window_end") \
+    sums = stored.filter(F.col("lateness") != "late").groupBy("word", "window_start", "window_end") \
         .agg(F.sum("count").cast("bigint").alias("sum"))
     late = stored.filter(F.col("lateness") == "late").select("line_id", "word", "count", "event_ms",
                                                              "watermark_ms")
