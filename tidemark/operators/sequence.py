@@ -17,8 +17,6 @@ table) over many tasks:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +86,10 @@ def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
 
 
 def _null_safe_on(keys: list[str], right_keys: list[str]) -> Column:
-    conds = [F.col(k).eqNullSafe(F.col(rk)) for k, rk in zip(keys, right_keys)]
-    conds.append(F.col(BLOCK) == F.col("_cblk"))
-    return reduce(lambda a, b: a & b, conds)
+    cond = F.col(BLOCK) == F.col("_cblk")
+    for k, rk in zip(keys, right_keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(rk))
+    return cond
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
@@ -152,19 +151,21 @@ def neighbours_within(df: DataFrame, keys: list[str], time_us: Column, order: li
     if bucket_us < within_us:
         raise ValueError("bucket_us must be at least within_us")
     b = F.lit(bucket_us)
-    base = (df.withColumn("_t", time_us)
-              .withColumn("_bkt", F.floor(F.col("_t") / b))
-              .withColumn("_halo", F.lit(False)))
-    parts = [base]
+    base = df.withColumn("_t", time_us).withColumn("_home", F.floor(F.col("_t") / b))
+    home = F.col("_home")
+    copies = [F.struct(home.alias("bkt"), F.lit(False).alias("halo"))]
     if lags:
         # Rows close to the end of their bucket are predecessors of the next bucket.
-        tail = base.filter(F.col("_t") >= (F.col("_bkt") + 1) * b - F.lit(within_us))
-        parts.append(tail.withColumn("_bkt", F.col("_bkt") + 1).withColumn("_halo", F.lit(True)))
+        copies.append(F.when(F.col("_t") >= (home + 1) * b - F.lit(within_us),
+                             F.struct((home + 1).alias("bkt"), F.lit(True).alias("halo"))))
     if leads:
         # Rows close to the start of their bucket are successors of the previous bucket.
-        head = base.filter(F.col("_t") < F.col("_bkt") * b + F.lit(within_us))
-        parts.append(head.withColumn("_bkt", F.col("_bkt") - 1).withColumn("_halo", F.lit(True)))
-    rows = reduce(DataFrame.unionByName, parts)
+        copies.append(F.when(F.col("_t") < home * b + F.lit(within_us),
+                             F.struct((home - 1).alias("bkt"), F.lit(True).alias("halo"))))
+    # One pass over the input: each row is emitted in its bucket and, near an edge, once more.
+    rows = (base.withColumn("_copy", F.explode(F.array_compact(F.array(*copies))))
+                .withColumn("_bkt", F.col("_copy.bkt")).withColumn("_halo", F.col("_copy.halo"))
+                .drop("_copy", "_home"))
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
     p = F.struct(*payload)
     for i in range(1, lags + 1):
