@@ -233,9 +233,12 @@ def late_rows_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_parsed_with_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write valid events and the quarantine in one pass over the lines."""
+    """Write valid events and the quarantine in one pass over the lines, as the folders
+    ``output=events`` and ``output=rejects``."""
     tagged = ingest.tag_word_events(_lines(spark, data_dir))
-    tagged.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    labelled = tagged.withColumn("output", F.when(F.col("valid"), F.lit("events"))
+                                 .otherwise(F.lit("rejects"))).drop("valid")
+    labelled.write.mode("overwrite").partitionBy("output").parquet(out_dir)
 
 
 def write_lateness_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
