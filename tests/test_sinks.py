@@ -57,3 +57,16 @@ def test_day_bounds_of_today(spark):
     row = spark.range(1).select(start.alias("s"), end.alias("e")).first()
     today = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=8)).strftime("%Y-%m-%d")
     assert row.s == f"{today} 00:00:00" and row.e == f"{today} 23:59:59"
+
+
+def test_result_sink_for_tables_and_streams(spark, sf001):
+    from tidemark.sources.tables import stream_table
+    from tidemark.streaming.runner import result_sink, run
+    out = _out()
+    counts = words.batch_word_count(spark, sf001)
+    result_sink(counts, "table", f"{out}/batch")
+    assert spark.read.parquet(f"{out}/batch").count() == counts.count()
+    result_sink(counts, "noop")
+    lines = stream_table(spark, sf001, "corpus_lines").select("line_id", "value")
+    run(result_sink(lines, "table", f"{out}/stream"), f"{out}/checkpoint")
+    assert spark.read.parquet(f"{out}/stream").count() == scan_table(spark, sf001, "corpus_lines").count()

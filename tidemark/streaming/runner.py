@@ -81,3 +81,28 @@ def open_input(spark: SparkSession, data_schema: StructType, control_dir: str) -
     """Create the (empty) control folder of a ``punctuated`` stream."""
     schema = StructType([*data_schema.fields, StructField(EOS, BooleanType(), True)])
     spark.createDataFrame([], schema).write.mode("append").parquet(control_dir)
+
+
+def result_sink(df: DataFrame, target: str = "table", path: str | None = None,
+                output_mode: str = "append"):
+    """Where a job's results go: a Parquet ``table`` at ``path``, the ``console``, or ``noop``
+    (run the job and discard its rows).
+
+    For a table this writes at once; for a stream it returns the configured
+    ``DataStreamWriter`` to start with ``run``. Update-mode streams go to a table
+    through ``ChangelogSink`` instead, since files are append-only.
+    """
+    if target not in ("table", "console", "noop"):
+        raise ValueError(f"unknown target {target!r}")
+    if df.isStreaming:
+        if target == "table" and output_mode != "append":
+            raise ValueError("update-mode results go to a table through ChangelogSink")
+        writer = df.writeStream.outputMode(output_mode).format("parquet" if target == "table" else target)
+        return writer.option("path", path) if target == "table" else writer
+    if target == "table":
+        df.write.mode("overwrite" if output_mode == "complete" else "append").parquet(path)
+    elif target == "console":
+        df.show(truncate=False)
+    else:
+        df.write.format("noop").mode("overwrite").save()
+    return None
