@@ -33,6 +33,7 @@ def _at(ms):
 
 
 def test_count_line_edge_cases(spark):
+    # Malformed lines made up for the test.
     lines = ["3 a b", "+3 a", "x a", "3", "3.0 a", "3 ", "3\ta", "3  a", "-2 B",
              "123456789012345678901 a", ""]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id bigint, value string") \

@@ -67,6 +67,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
 
 
 def test_caseless_status(spark):
+    # Status texts made up for the test, including look-alike letters.
     vals = ["RECOVERING", "recovering", "RECOVERİNG", "RECOVERıNG", "RECOVERING ", None, "WARNING"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     got = [r.m for r in df.select(routing.equals_ignore_case("s", "RECOVERING").alias("m")).collect()]

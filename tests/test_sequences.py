@@ -36,6 +36,7 @@ def _t(ms):
 
 
 def test_login_fixture(spark):
+    # Login attempts made up for the test.
     rows = [(1, "A", "fail", 0), (2, "A", "fail", 100), (3, "B", "fail", 200), (4, "B", "fail", 300),
             (5, "A", "fail", 400), (6, "A", "fail", 500), (7, "B", "success", 600)]
     df = spark.createDataFrame([(i, u, t, _t(ms)) for i, u, t, ms in rows],
@@ -46,6 +47,7 @@ def test_login_fixture(spark):
 
 
 def test_order_fixture_and_edges(spark):
+    # Order actions made up for the test.
     rows = [(1, "1", "order", 0), (2, "1", "pay", 1000), (3, "2", "pay", 2000), (4, "2", "order", 3000),
             (5, "2", "order", 7000), (6, "3", "order", 0), (7, "3", "pay", 3000),
             (8, "4", "order", 0), (9, "4", "browse", 1000), (10, "4", "pay", 2000)]

@@ -31,6 +31,7 @@ def test_odd_rows_match_sql(spark, odd, name, sql):
 
 
 def test_parse_edge_cases(spark):
+    # Malformed lines made up for the test.
     lines = [(1, "a,1,1000"), (2, "a,1,1000,,"), (3, "a, 1,1000"), (4, "a,3.0,1000"),
              (5, "a;1;1000"), (6, "a,99999999999,1000"), (7, ",2,1000"), (8, ""),
              (9, "a,+2,-5,extra"), (10, "a,1"), (11, "a,1,1000\n")]

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 
 
 def test_tokenize_edge_cases(spark):
+    # Text made up for the test.
     df = spark.createDataFrame(
         [(1, "--a b--"), (2, ""), (3, "--"), (4, "café a_1"), (5, "Hello, WORLD hello")],
         "line_id bigint, value string")
