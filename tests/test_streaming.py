@@ -142,3 +142,10 @@ def test_stream_allowed_lateness_equals_table(spark, sf001):
     src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
     sums, _ = jobs.stream_late_side_output(spark, sf001, work, source_path=src, pace=1, grace_ms=2)
     _same(sums, word_events.allowed_lateness_window_sum(spark, sf001))
+
+
+def test_stream_lateness_reconciliation_equals_table(spark, sf001):
+    from tidemark.plans import word_events
+    src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
+    got = jobs.stream_lateness_reconciliation(spark, sf001, work, source_path=src, pace=1)
+    _same(got, word_events.late_rows_per_window(spark, sf001))

@@ -106,3 +106,8 @@ def allowed_lateness_window_sum_stream(spark: SparkSession, data_dir: str) -> Da
     sums, _late = jobs.stream_late_side_output(spark, data_dir, fresh_dir(spark, "allowed_lateness_stream"),
                                                grace_ms=2)
     return sums
+
+
+def late_rows_per_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming reconciliation: per word window, events and counts on time versus late."""
+    return jobs.stream_lateness_reconciliation(spark, data_dir, fresh_dir(spark, "late_rows_stream"))

@@ -368,3 +368,18 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, work_dir: str,
     late = stored.filter(F.col("lateness") == "late").select("line_id", "word", "count", "event_ms",
                                                              "watermark_ms")
     return sums, late
+
+
+def stream_lateness_reconciliation(spark: SparkSession, data_dir: str, work_dir: str,
+                                   trigger: dict | None = None, source_path: str | None = None,
+                                   pace: int | None = None) -> DataFrame:
+    """Per word and 10-second window of the streamed events: rows and counts on time versus
+    late, from the events tagged and stored by ``stream_late_side_output``."""
+    stream_late_side_output(spark, data_dir, work_dir, trigger, source_path, pace=pace)
+    stored = spark.read.parquet(f"{work_dir}/tagged")
+    on_time = F.col("lateness") == "on_time"
+    return stored.groupBy("word", "window_start", "window_end").agg(
+        F.count_if(on_time).cast("bigint").alias("on_time_rows"),
+        F.count_if(~on_time).cast("bigint").alias("late_rows"),
+        F.coalesce(F.sum(F.when(on_time, F.col("count"))), F.lit(0)).cast("bigint").alias("on_time_sum"),
+        F.coalesce(F.sum(F.when(~on_time, F.col("count"))), F.lit(0)).cast("bigint").alias("late_sum"))
