@@ -58,14 +58,40 @@ def test_neighbours_within_match_brute_force(spark, rows, within):
 
 
 @SETTINGS
-@given(ROWS, st.sampled_from([(3, 3), (4, 3), (2, 1), (5, 2)]))
-def test_count_windows_match_brute_force(spark, rows, shape):
+@given(ROWS, st.sampled_from([(3, 3), (4, 3), (2, 1), (5, 2)]), st.integers(1, 7))
+def test_count_windows_match_brute_force(spark, rows, shape, blocks):
     size, slide = shape
     df = _df(spark, rows).filter(F.col("k").isNotNull())
-    got = {(r.k, r.rn): r.sum for r in windows.count_window_sum(df, ["k"], ["t", "id"], "v", size, slide).collect()}
+    got = {(r.k, r.rn): r.sum for r in windows.count_window_sum(df, ["k"], ["t", "id"], "v", size, slide,
+                                                                 blocks=blocks).collect()}
     want = {}
     for key in {k for k, _, _ in rows if k is not None}:
         vals = [v for _, v in sorted(((t, i), v) for i, (k, t, v) in enumerate(rows) if k == key)]
         for rn in range(slide, len(vals) + 1, slide):
             want[(key, rn)] = sum(vals[max(0, rn - size):rn])
     assert got == want
+
+
+@SETTINGS
+@given(ROWS, st.integers(0, 6), st.integers(1, 7))
+def test_sessions_match_brute_force(spark, rows, gap, blocks):
+    df = _df(spark, rows).filter(F.col("k").isNotNull()).withColumn("ts", F.timestamp_micros("t"))
+    got = {(r.k, r.window_start, r.window_end, r.rows, r.sum) for r in windows.session_sum(
+        df, ["k"], "ts", ["ts", "id"], "v", gap, blocks=blocks).collect()}
+    import datetime as dt
+
+    def at(us):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)
+    want = set()
+    for key in {k for k, _, _ in rows if k is not None}:
+        seq = sorted((t, i, v) for i, (k, t, v) in enumerate(rows) if k == key)
+        start, last, n, total = None, None, 0, 0
+        for t, _, v in seq:
+            if start is not None and t - last > gap:
+                want.add((key, at(start), at(last + gap), n, total))
+                start, n, total = None, 0, 0
+            if start is None:
+                start = t
+            last, n, total = t, n + 1, total + v
+        want.add((key, at(start), at(last + gap), n, total))
+    assert got == want

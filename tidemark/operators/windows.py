@@ -47,7 +47,7 @@ def gapped_sliding_sum(df: DataFrame, keys: list[str], ts: str, value: str,
 
 
 def session_sum(df: DataFrame, keys: list[str], ts: str, order: list[str], value: str,
-                gap_us: int) -> DataFrame:
+                gap_us: int, blocks: int | None = None) -> DataFrame:
     """Sessions per key: each row opens ``[ts, ts + gap)``; touching or overlapping ones merge.
 
     Returns ``keys, window_start`` (first row), ``window_end`` (last row + gap),
@@ -59,7 +59,7 @@ def session_sum(df: DataFrame, keys: list[str], ts: str, order: list[str], value
     t = micros(ts)
     # ``order`` starts with ``ts``, so the running maximum of earlier times is the previous time.
     with_prev = prefix_aggregate(df.withColumn("_t", t), keys, order, "_t", "max", "_prev",
-                                 inclusive=False, keep_blocks=True)
+                                 inclusive=False, blocks=blocks, keep_blocks=True)
     starts = with_prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap_us)),
                          F.col("_t")))
@@ -72,14 +72,15 @@ def session_sum(df: DataFrame, keys: list[str], ts: str, order: list[str], value
                       "rows", "sum")
 
 
-def arrival_numbers(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def arrival_numbers(df: DataFrame, keys: list[str], order: list[str],
+                    blocks: int | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, 3, ... along ``order`` as ``rn``."""
     return prefix_aggregate(df.withColumn("_one", F.lit(1).cast("bigint")), keys, order,
-                            "_one", "sum", "rn", inclusive=True).drop("_one")
+                            "_one", "sum", "rn", inclusive=True, blocks=blocks).drop("_one")
 
 
 def count_window_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                     size: int, slide: int) -> DataFrame:
+                     size: int, slide: int, blocks: int | None = None) -> DataFrame:
     """Count windows: at every ``slide``-th row of a key, the sum of its last ``size`` rows.
 
     The first windows cover fewer rows when ``size > slide``; with ``size == slide``
@@ -89,7 +90,7 @@ def count_window_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     """
     if slide > size:
         raise ValueError("count windows need slide <= size")
-    numbered = arrival_numbers(df, keys, order)
+    numbered = arrival_numbers(df, keys, order, blocks)
     rn = F.col("rn")
     # Window k ends at row k * slide and covers rows k * slide - size + 1 .. k * slide.
     first = F.floor((rn + F.lit(slide - 1)) / F.lit(slide))
