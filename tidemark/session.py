@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below this folder, which
-    every executor can reach. The folder comes from the session; it is an error
-    to run such a job without one.
+    every executor can reach. On a cluster it is an error to run such a job without
+    the setting; a session in a single local process gets a temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="tidemark-shared-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
