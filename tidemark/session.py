@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.split("[")[0] == "local":
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="tidemark-shared-")
