@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_dir
 
+#: Tasks that share the links of one node.
+SPLIT = 16
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
@@ -30,7 +33,10 @@ def _attached_to_least(edges: DataFrame, small: bool) -> DataFrame:
     else:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("w")).select("u", F.least("u", "w").alias("w"))
-    moved = both.join(least, "u")
+    # A node with many neighbours is split over several tasks.
+    part = F.pmod(F.xxhash64("v"), F.lit(SPLIT)).cast("int")
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
+    moved = both.withColumn("part", part).join(copies, ["u", "part"]).drop("part")
     if small:
         kept = moved.filter("v != w").select(F.col("v").alias("u"), F.col("w").alias("v"))
         return kept.unionByName(least.select("u", F.col("w").alias("v"))).distinct()
