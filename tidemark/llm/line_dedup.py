@@ -177,14 +177,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     dropped = (both.withColumn("shard", place).drop("copy").repartition("shard")
                .sortWithinPartitions("shard", F.col("seeds").isNull())
                .mapInArrow(_probe, "id bigint, line int")
-               .groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("_drop")))
+               .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_drop")))
 
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
     text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i + 1)), "\n"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return (docs.select(*names).join(dropped, F.col(id_col).cast("bigint") == F.col("id"), "left")
+    return (docs.select(*names).join(dropped, F.col(id_col).cast("bigint") == F.col("_id"), "left")
             .withColumn("_lines", split)
             .select(*[text.alias(c) if c == text_col else F.col(c) for c in names],
                     F.size("_lines").cast("bigint").alias("n_lines"),

@@ -148,6 +148,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
         if fan_in ** level > groups:
             break
         bins = merged.filter("bin = into").select("bin", F.col("filled").alias("size"))
+    # Only bins that went into another one: about one for each group of pieces. Written, their
+    # size is known, and the pieces need no shuffle as long as it is small.
+    moves = saved(moves.filter("bin != into"), "packing")
     return pieces.join(moves, "bin", "left").select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids", "ids_crc32",
         F.coalesce("into", "bin").alias("sequence_id"), (F.col("place") + F.coalesce("shift", F.lit(0))).alias("offset"))
