@@ -97,11 +97,22 @@ def test_stream_order_outcomes_equal_table(spark, sf001):
 
 def test_stream_alarm_outcomes_equal_table(spark, sf001):
     from tidemark.plans import alarms
-    src, work = _chunked_copy(spark, sf001, "alarm_events", ["event_time", "alarm_id"], 3)
+    # In order of arrival, with late alarms; the second run resumes after the first and adds nothing.
+    src, work = _chunked_copy(spark, sf001, "alarm_events", ["alarm_id"], 12)
+    jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src, pace=1, close=False)
     got = jobs.stream_alarm_outcomes(spark, sf001, work, source_path=src, pace=1)
     _same(got, alarms.alarm_clear_or_timeout(spark, sf001))
 
 
+def test_windows_of_far_future_events_close(spark):
+    src, work = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-work-")
+    # Made up for the test: an event in the year 2250.
+    spark.sql("SELECT 1L AS line_id, timestamp'2026-05-04 08:00:00' AS arrival_ts, 'late,7,8836000000000' AS value") \
+        .write.parquet(f"{src}/src")
+    got = jobs.watermarked_event_windows(spark, src, work, source_path=f"{src}/src").collect()
+    assert [(r.word, r["sum"]) for r in got] == [("late", 7)]
+
+
 def test_stream_student_lookup_equals_table(spark, sf001):
     from tidemark.plans import logins
     src, work = _chunked_copy(spark, sf001, "logins", ["ts", "login_id"], 2)

@@ -36,27 +36,14 @@ def _as_double(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-MIN_BLOCK_ROWS = 50_000
-
-
-def block_bounds(df: DataFrame, lead: str, blocks: int, min_rows: int = MIN_BLOCK_ROWS) -> list[float]:
-    """Approximate ``1/blocks``-quantiles of the leading order column (one aggregate pass).
-
-    The same pass counts the rows; small inputs get fewer bounds, so that a
-    block holds at least ``min_rows`` rows.
-    """
+def block_bounds(df: DataFrame, lead: str, blocks: int) -> list[float]:
+    """Approximate ``1/blocks``-quantiles of the leading order column (one aggregate pass)."""
     if blocks <= 1:
         return []
     probs = [i / blocks for i in range(1, blocks)]
-    row = df.select(F.percentile_approx(_as_double(df, lead), probs,
-                                        max(10_000, 20 * blocks)).alias("q"),
-                    F.count(F.lit(1)).alias("n")).first()
-    quantiles = row["q"] or []
-    wanted = max(1, min(blocks, int(row["n"] or 0) // min_rows)) if min_rows else blocks
-    if wanted < blocks:
-        step = blocks / wanted
-        quantiles = [quantiles[int(round(i * step)) - 1] for i in range(1, wanted)]
-    return sorted({float(v) for v in quantiles if v is not None})
+    quantiles = df.select(F.percentile_approx(_as_double(df, lead), probs,
+                                              max(10_000, 20 * blocks)).alias("q")).first()["q"]
+    return sorted({float(v) for v in quantiles or [] if v is not None})
 
 
 def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
@@ -68,13 +55,13 @@ def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
     all blocks its rows fall in. The block of a row is a pure function of its
     value (a binary search over the bounds), so every branch of a plan and every
     re-executed task assigns the same block. Rows of one block with the same key
-    are then ordered by the full ``order`` within the block. An explicit
-    ``blocks`` is used as given; the default adapts to the input size.
+    are then ordered by the full ``order`` within the block. The
+    default number of blocks follows the number of shuffle partitions.
     """
     if BLOCK in df.columns:
         return df
     n = blocks or block_count(df.sparkSession)
-    inner = block_bounds(df, order[0], n, 0 if blocks else MIN_BLOCK_ROWS)
+    inner = block_bounds(df, order[0], n)
     splits = [float("-inf"), *inner, float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
@@ -85,11 +72,15 @@ def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
     return out.withColumn(BLOCK, F.col("_blk_d").cast("int")).drop("_blk_x", "_blk_d")
 
 
-def _null_safe_on(keys: list[str], right_keys: list[str]) -> Column:
-    cond = F.col(BLOCK) == F.col("_cblk")
-    for k, rk in zip(keys, right_keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(rk))
-    return cond
+def _plain_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Two non-null columns for each key that are equal exactly when the keys are equal or both null.
+
+    A window and a join on these columns share one partitioning, which a null-safe
+    comparison of the keys would not.
+    """
+    for i, k in enumerate(keys):
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(f"_n{i}", F.col(k).isNull())
+    return df, [c for i in range(len(keys)) for c in (f"_k{i}", f"_n{i}")]
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
@@ -103,23 +94,19 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value: st
     """
     agg = _AGGS[how]
     val = F.col(value) if isinstance(value, str) else value
-    blocked = ordered_blocks(df, keys, order, blocks)
-    part = [*keys, BLOCK]
+    blocked, plain = _plain_keys(ordered_blocks(df, keys, order, blocks), keys)
+    part = [*plain, BLOCK]
     frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     inner = blocked.withColumn("_in", agg(val).over(frame))
 
     totals = blocked.groupBy(*part).agg(agg(val).alias("_tot"))
-    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
-    earlier = earlier.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    right_keys = [f"_ck{i}" for i in range(len(keys))]
-    carry = totals.select(*[F.col(k).alias(rk) for k, rk in zip(keys, right_keys)],
-                          F.col(BLOCK).alias("_cblk"),
-                          agg("_tot").over(earlier).alias("_carry"))
+    earlier = Window.partitionBy(*(plain or [F.lit(0)])).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, agg("_tot").over(earlier).alias("_carry"))
     if not keys:
         # One row per block: the number of blocks bounds this side.
         carry = F.broadcast(carry)
-    joined = inner.join(carry, _null_safe_on(keys, right_keys), "left")
+    joined = inner.join(carry, part, "left")
     if how == "sum":
         combined = F.when(F.col("_in").isNull() & F.col("_carry").isNull(), F.lit(None)) \
                     .otherwise(F.coalesce("_carry", F.lit(0)) + F.coalesce("_in", F.lit(0)))
@@ -127,7 +114,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value: st
         combined = F.greatest("_carry", "_in")
     else:
         combined = F.least("_carry", "_in")
-    result = joined.withColumn(out, combined).drop("_in", "_carry", "_cblk", *right_keys)
+    result = joined.withColumn(out, combined).drop("_in", "_carry", *plain)
     return result if keep_blocks else result.drop(BLOCK)
 
 

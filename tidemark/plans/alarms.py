@@ -42,7 +42,12 @@ def _alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_clear_or_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resource, each CRITICAL alarm 'cleared' by a CLEAR within 3 s, or 'timeout'."""
-    alarms = _alarms(spark, data_dir).select("alarm_id", "resource_id", "severity", "event_time")
+    return alarm_outcomes(_alarms(spark, data_dir))
+
+
+def alarm_outcomes(alarms: DataFrame) -> DataFrame:
+    """Outcome of the CRITICAL alarms among ``alarms``."""
+    alarms = alarms.select("alarm_id", "resource_id", "severity", "event_time")
     res = patterns.followed_by(alarms, ["resource_id"], F.col("event_time") * F.lit(1000),
                                ["event_time", "alarm_id"], F.col("severity") == "CRITICAL",
                                F.col("severity") == "CLEAR", WITHIN_US, ["alarm_id"])

@@ -52,7 +52,11 @@ def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on the third of three adjacent failed logins of one account within 3 seconds."""
-    logins = _logins(spark, data_dir)
+    return failure_alerts(_logins(spark, data_dir))
+
+
+def failure_alerts(logins: DataFrame) -> DataFrame:
+    """Alerts among the given logins."""
     hits = patterns.consecutive_matches(
         logins, ["user_id"], F.unix_micros("ts"), ["ts", "login_id"],
         F.col("type") == "fail", FAILURES_IN_A_ROW, WITHIN_US, carry=["login_id"])

@@ -59,7 +59,7 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"
 
 
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 
 
 def block_count(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest, stats, text
 from tidemark.sources import topics
 from tidemark.sources.tables import stream_table
+from tidemark.streaming.ordered import InEventOrder, RunningMaximum
 from tidemark.streaming.runner import (EOS, ChangelogSink, close_input, open_input, punctuated,
                                        run)
 
@@ -195,90 +196,47 @@ def stream_count_windows(spark: SparkSession, data_dir: str, work_dir: str, size
                      work_dir, trigger)
 
 
-LOGIN_PAYLOAD = "struct<ip:string,type:string,ts_us:bigint>"
+def _in_event_order(spark: SparkSession, rows: DataFrame, judge, time_us: F.Column, judged_us: F.Column,
+                    work_dir: str, trigger: dict | None, close: bool, delay_s: float) -> DataFrame:
+    sink = InEventOrder(f"{work_dir}/ordered", judge, time_us, judged_us, 3_000_000, int(delay_s * 1_000_000))
+    run(rows.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint", trigger)
+    return sink.results(spark, close)
 
 
 def stream_login_alerts(spark: SparkSession, data_dir: str, work_dir: str,
-                        trigger: dict | None = None, source_path: str | None = None,
-                        pace: int | None = None) -> DataFrame:
-    """Streaming failed-login alerts: three adjacent failures of one account within 3 s."""
-    from tidemark.streaming.stateful import consecutive_steps
-    logins = stream_table(spark, data_dir, "logins", pace, path=source_path)
-    prepared = logins.select("user_id", "login_id", F.unix_micros("ts").alias("_t"),
-                             (F.col("type") == "fail").alias("_fail"),
-                             F.to_json(F.struct("ip", "type", F.unix_micros("ts").alias("ts_us")))
-                             .alias("_payload"))
-    hits = consecutive_steps(prepared, "user_id", "_t", "login_id", "_fail", 3, 3_000_000, "_payload")
-    out = _appended(spark, hits, work_dir, trigger)
-    p = F.from_json("_payload", LOGIN_PAYLOAD)
-    return out.select("login_id", "user_id", p.ip.alias("ip"), p.type.alias("type"),
-                      F.timestamp_micros(p.ts_us).alias("ts"), "first_login_id")
-
-
-ORDER_STEP = "struct<msg_id:bigint,orderid:string,behave:string,arrival_us:bigint>"
-ALARM_STEP = "struct<alarm_id:bigint,event_time:bigint>"
-
-
-def _outcome_stream(spark: SparkSession, actions: DataFrame, key: str, ts: str, id_col: str,
-                    start: F.Column, nxt: F.Column, payload: F.Column, work_dir: str,
-                    trigger: dict | None, close: bool) -> DataFrame:
-    from tidemark.streaming.stateful import followed_by_within
-    prepared = actions.select(key, id_col, ts, start.alias("_start"), nxt.alias("_next"),
-                              payload.alias("_payload"))
-    control = f"{work_dir}/control"
-    open_input(spark, prepared.schema, control)
+                        trigger: dict | None = None, close: bool = True, source_path: str | None = None,
+                        pace: int | None = None, delay_s: float = 600) -> DataFrame:
+    """Streaming failed-login alerts: three adjacent failures of one account within 3 s.
 
-    def build(df: DataFrame) -> DataFrame:
-        return followed_by_within(df.withWatermark(ts, "0 seconds"), key, ts, id_col, "_start",
-                                  "_next", "_payload", 3_000_000)
-
-    def start_run(trig):
-        writer = build(punctuated(spark, prepared, control).drop(EOS)).writeStream \
-            .outputMode("append").format("parquet").option("path", f"{work_dir}/out")
-        run(writer, f"{work_dir}/checkpoint", trig)
-    start_run(trigger)
-    if close:
-        close_input(spark, prepared.schema, control, ts)
-        start_run({"availableNow": True})
-    return spark.read.parquet(f"{work_dir}/out").filter(F.col(key).isNotNull())
+    Logins may arrive up to ``delay_s`` late, here and in the two jobs below.
+    """
+    from tidemark.plans.logins import failure_alerts
+    logins = stream_table(spark, data_dir, "logins", pace, path=source_path)
+    at = F.unix_micros("ts")
+    return _in_event_order(spark, logins, failure_alerts, at, at, work_dir, trigger, close, delay_s)
 
 
 def stream_order_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
                           trigger: dict | None = None, close: bool = True,
-                          source_path: str | None = None, pace: int | None = None) -> DataFrame:
-    """Streaming order-then-pay outcomes; open attempts time out as the watermark passes them."""
-    from tidemark.plans.orders import order_fields
-    msgs = stream_table(spark, data_dir, "order_messages", pace, path=source_path)
-    actions = order_fields(msgs).filter(F.col("userid").isNotNull())
-    payload = F.to_json(F.struct("msg_id", "orderid", "behave",
-                                 F.unix_micros("arrival_ts").alias("arrival_us")))
-    out = _outcome_stream(spark, actions, "userid", "arrival_ts", "msg_id",
-                          F.col("behave") == "order", F.col("behave") == "pay", payload, work_dir,
-                          trigger, close)
-    def step(text: str) -> F.Column:
-        p = F.from_json(text, ORDER_STEP)
-        return F.when(F.col(text).isNotNull(), F.struct(
-            p.msg_id.alias("msg_id"), p.orderid.alias("orderid"), p.behave.alias("behave"),
-            F.timestamp_micros(p.arrival_us).alias("arrival_ts")))
-    return out.select("msg_id", "userid", "outcome", step("start").alias("start"),
-                      step("next").alias("next"))
+                          source_path: str | None = None, pace: int | None = None,
+                          delay_s: float = 600) -> DataFrame:
+    """Streaming order-then-pay outcomes; orders wait until their deadline has passed for all sources."""
+    from tidemark.plans.orders import order_fields, order_outcomes
+    actions = order_fields(stream_table(spark, data_dir, "order_messages", pace, path=source_path))
+    out = _in_event_order(spark, actions, order_outcomes, F.unix_micros("arrival_ts"),
+                          F.unix_micros("start.arrival_ts"), work_dir, trigger, close, delay_s)
+    return out.drop("timeout_ts")
 
 
 def stream_alarm_outcomes(spark: SparkSession, data_dir: str, work_dir: str,
                           trigger: dict | None = None, close: bool = True,
-                          source_path: str | None = None, pace: int | None = None) -> DataFrame:
+                          source_path: str | None = None, pace: int | None = None,
+                          delay_s: float = 600) -> DataFrame:
     """Streaming alarm monitor: CRITICAL alarms cleared within 3 s, or timed out."""
-    alarms = stream_table(spark, data_dir, "alarm_events", pace, path=source_path) \
-        .withColumn("_ts", F.timestamp_millis("event_time"))
-    payload = F.to_json(F.struct("alarm_id", "event_time"))
-    out = _outcome_stream(spark, alarms, "resource_id", "_ts", "alarm_id",
-                          F.col("severity") == "CRITICAL", F.col("severity") == "CLEAR", payload,
-                          work_dir, trigger, close)
-    out = out.filter(F.col("outcome") != "discard")
-    s, n = F.from_json("start", ALARM_STEP), F.from_json("next", ALARM_STEP)
-    return out.select("alarm_id", "resource_id", s.event_time.alias("event_time"),
-                      F.when(F.col("outcome") == "match", F.lit("cleared")).otherwise(F.lit("timeout"))
-                      .alias("outcome"), n.alarm_id.alias("clear_alarm_id"))
+    from tidemark.plans.alarms import alarm_outcomes
+    alarms = stream_table(spark, data_dir, "alarm_events", pace, path=source_path)
+    at = F.col("event_time") * 1000
+    return _in_event_order(spark, alarms, alarm_outcomes, at, at, work_dir, trigger, close, delay_s)
 
 
 def stream_student_lookup(spark: SparkSession, data_dir: str, work_dir: str,
@@ -311,72 +269,58 @@ def stream_grade_salary_join(spark: SparkSession, data_dir: str, work_dir: str,
         "grade_id", "salary_id", "name", "window_start", "window_end", "grade", "salary")
 
 
-def _repaired_events(spark: SparkSession, data_dir: str, source_path: str | None,
-                     pace: int | None = None) -> DataFrame:
-    from tidemark.streaming.stateful import source_time_maxima
+def _repaired_events(spark: SparkSession, data_dir: str, source_path: str | None, pace: int | None,
+                     work_dir: str, trigger: dict | None) -> DataFrame:
+    """Stream the word events to a table that has each event's running maximum time; returns the table."""
     lines = stream_table(spark, data_dir, "word_lines", pace, path=source_path)
     events = ingest.word_events(lines).select(
-        F.lit("word_lines").alias("source"), "line_id", F.unix_micros("arrival_ts").alias("arrival_us"),
-        "word", "count", "event_ms")
-    return source_time_maxima(events, "source", ["arrival_us", "line_id"], "event_ms")
+        "line_id", F.unix_micros("arrival_ts").alias("arrival_us"), "word", "count", "event_ms")
+    sink = RunningMaximum(f"{work_dir}/events", ["arrival_us", "line_id"], "event_ms")
+    run(events.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint", trigger)
+    return sink.rows(spark)
 
 
 def stream_repaired_window_sums(spark: SparkSession, data_dir: str, work_dir: str,
                                 trigger: dict | None = None, source_path: str | None = None,
                                 pace: int | None = None) -> DataFrame:
-    """Streaming 5-second word sums on replace-by-maximum event time.
-
-    A first query repairs each event's time with the source's running maximum
-    (kept in state) and stores the events; a second query sums the stored events
-    per word and window and publishes updated sums. Returns the last sums.
-    """
-    repaired = _repaired_events(spark, data_dir, source_path, pace).withColumn(
-        "ts_fixed", F.timestamp_millis("seen_ms"))
-    writer = repaired.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/events")
-    run(writer, f"{work_dir}/checkpoint_events", trigger)
-    stored = spark.readStream.schema(spark.read.parquet(f"{work_dir}/events").schema) \
-        .parquet(f"{work_dir}/events")
-    sums = stored.groupBy("word", F.window("ts_fixed", "5 seconds").alias("w")).agg(
+    """5-second word sums of streamed events on replace-by-maximum event time."""
+    events = _repaired_events(spark, data_dir, source_path, pace, work_dir, trigger)
+    sums = events.groupBy("word", F.window(F.timestamp_millis("seen_ms"), "5 seconds").alias("w")).agg(
         F.sum("count").cast("bigint").alias("sum"))
-    sums = sums.select("word", F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"), "sum")
-    sink = ChangelogSink(f"{work_dir}/sums")
-    run(sums.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint_sums",
-        trigger)
-    return sink.latest(spark, ["word", "window_start"]).select("word", "window_start",
-                                                              "window_end", "sum")
+    return sums.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sum")
 
 
 def stream_late_side_output(spark: SparkSession, data_dir: str, work_dir: str,
                             trigger: dict | None = None, source_path: str | None = None,
                             delay_ms: int = 5_000, size_ms: int = 10_000,
                             pace: int | None = None, grace_ms: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Streaming late-data split: each event is tagged against the watermark in force when it
-    arrived (state carries the source's greatest event time), tagged events are stored, and
-    events of windows still open (or within ``grace_ms`` of closing) are summed per word and
-    window. Returns (sums, late events).
+    """Split streamed events by lateness: each is judged against the watermark in force when it
+    arrived, and events of windows still open (or within ``grace_ms`` of closing) are summed
+    per word and window. Returns (sums, late events).
     """
-    from tidemark.operators.lateness import classify_lateness
-    tagged = _repaired_events(spark, data_dir, source_path, pace).withColumn(
-        "watermark_ms", F.col("seen_before_ms") - F.lit(delay_ms))
-    tagged = classify_lateness(tagged, "event_ms", size_ms, grace_ms)
-    writer = tagged.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/tagged")
-    run(writer, f"{work_dir}/checkpoint", trigger)
-    stored = spark.read.parquet(f"{work_dir}/tagged")
-    sums = stored.filter(F.col("lateness") != "late").groupBy("word", "window_start", "window_end") \
+    judged = _judged_events(spark, data_dir, work_dir, trigger, source_path, delay_ms, size_ms, pace, grace_ms)
+    sums = judged.filter(F.col("lateness") != "late").groupBy("word", "window_start", "window_end") \
         .agg(F.sum("count").cast("bigint").alias("sum"))
-    late = stored.filter(F.col("lateness") == "late").select("line_id", "word", "count", "event_ms",
+    late = judged.filter(F.col("lateness") == "late").select("line_id", "word", "count", "event_ms",
                                                              "watermark_ms")
     return sums, late
 
 
+def _judged_events(spark: SparkSession, data_dir: str, work_dir: str, trigger: dict | None,
+                   source_path: str | None, delay_ms: int, size_ms: int, pace: int | None,
+                   grace_ms: int) -> DataFrame:
+    from tidemark.operators.lateness import classify_lateness
+    events = _repaired_events(spark, data_dir, source_path, pace, work_dir, trigger)
+    return classify_lateness(events.withColumn("watermark_ms", F.col("seen_before_ms") - F.lit(delay_ms)),
+                             "event_ms", size_ms, grace_ms)
+
+
 def stream_lateness_reconciliation(spark: SparkSession, data_dir: str, work_dir: str,
                                    trigger: dict | None = None, source_path: str | None = None,
                                    pace: int | None = None) -> DataFrame:
     """Per word and 10-second window of the streamed events: rows and counts on time versus
-    late, from the events tagged and stored by ``stream_late_side_output``."""
-    stream_late_side_output(spark, data_dir, work_dir, trigger, source_path, pace=pace)
-    stored = spark.read.parquet(f"{work_dir}/tagged")
+    late, judged as in ``stream_late_side_output``."""
+    stored = _judged_events(spark, data_dir, work_dir, trigger, source_path, 5_000, 10_000, pace, 0)
     on_time = F.col("lateness") == "on_time"
     return stored.groupBy("word", "window_start", "window_end").agg(
         F.count_if(on_time).cast("bigint").alias("on_time_rows"),

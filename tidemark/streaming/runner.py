@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 EOS = "_end_of_input"
-# Time of the end-of-input row: later than any event time the jobs handle, and
-# still inside the range of pandas timestamps used by stateful processors.
-END_OF_INPUT_TIME = "2200-01-01 00:00:00"
+# Time of the end-of-input row in microseconds, close to the last that a timestamp can
+# hold (the year 293,505): windows of any earlier event close when it arrives.
+END_OF_INPUT_US = 9_200_000_000_000_000_000
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
@@ -71,7 +71,7 @@ def punctuated(spark: SparkSession, data: DataFrame, control_dir: str) -> DataFr
 def close_input(spark: SparkSession, data_schema: StructType, control_dir: str, time_col: str) -> None:
     """Write the end-of-input row for a ``punctuated`` stream."""
     row = spark.range(1).select(
-        *[(F.lit(END_OF_INPUT_TIME).cast("timestamp") if f.name == time_col else F.lit(None))
+        *[(F.timestamp_micros(F.lit(END_OF_INPUT_US)) if f.name == time_col else F.lit(None))
           .cast(f.dataType).alias(f.name) for f in data_schema.fields],
         F.lit(True).alias(EOS))
     row.coalesce(1).write.mode("append").parquet(control_dir)

@@ -1,10 +1,8 @@
-"""Keyed stateful stream processors: count windows and adjacent-step patterns.
+"""Keyed stateful stream processor for count windows.
 
-Each processor keeps a small, bounded state per key (a counter and the last
-few values, or the last steps of an open attempt) in the state store, so
-partial groups and open attempts survive micro-batch boundaries and restarts.
-Rows of one key are processed in ``(time, id)`` order within a micro-batch,
-and micro-batches are assumed to arrive in that order per key.
+A counter and the last few values of each key live in the state store, so partial
+groups survive micro-batch boundaries and restarts. Rows of one key are processed in
+order within a micro-batch, and micro-batches are assumed to arrive in that order.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -47,115 +44,3 @@ def count_windows(stream: DataFrame, key: str, order: list[str], value: str, siz
     return stream.select(key, *order, value).groupBy(key).applyInPandasWithState(
         step, f"{key} string, rn long, sum long", "count long, tail string", "append",
         GroupStateTimeout.NoTimeout)
-
-
-def consecutive_steps(stream: DataFrame, key: str, time_us: str, id_col: str, is_step: str,
-                      n: int, within_us: int, payload: str) -> DataFrame:
-    """Streaming form of ``patterns.consecutive_matches``: the last step's id and ``payload``
-    text, and the first step's id, for every match.
-
-    State per key: the last ``n - 1`` rows (step flag, time, id).
-    """
-    def step(k, batches, state: GroupState):
-        prev = []
-        if state.exists:
-            s = state.get[0]
-            prev = [tuple(int(x) for x in p.split(":")) for p in s.split(",") if p]
-        rows = _sorted(batches, [time_us, id_col])
-        out = []
-        for flag, t, i, pay in (zip(rows[is_step], rows[time_us], rows[id_col], rows[payload])
-                                if len(rows) else []):
-            cur = (1 if flag else 0, int(t), int(i))
-            window = (prev + [cur])[-n:]
-            if len(window) == n and all(w[0] for w in window) and cur[1] - window[0][1] < within_us:
-                out.append((k[0], cur[2], window[0][2], pay))
-            prev = window[-(n - 1):]
-        state.update((",".join(f"{a}:{b}:{c}" for a, b, c in prev),))
-        yield pd.DataFrame(out, columns=[key, id_col, f"first_{id_col}", payload])
-
-    prepared = stream.select(key, time_us, id_col, F.coalesce(F.col(is_step), F.lit(False)).alias(is_step),
-                             payload)
-    return prepared.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, {id_col} long, first_{id_col} long, {payload} string", "prev string",
-        "append", GroupStateTimeout.NoTimeout)
-
-
-def followed_by_within(stream: DataFrame, key: str, ts: str, id_col: str, is_start: str,
-                       is_next: str, payload: str, within_us: int) -> DataFrame:
-    """Streaming form of ``patterns.followed_by``: outcome per start row, with timeouts.
-
-    ``stream`` must carry a watermark on ``ts``. State per key: the open attempt
-    (its payload, time and id). An attempt that gets no next row before its
-    deadline times out once the watermark passes the deadline. Outputs
-    ``key, id, start_us, outcome, start, next`` with ``start`` and ``next`` as
-    the ``payload`` texts (next is null on timeout).
-    """
-    cols = [key, id_col, "outcome", "start_us", "start", "next"]
-
-    def step(k, batches, state: GroupState):
-        out = []
-        if state.hasTimedOut:
-            sid, sus, spay = state.get
-            out.append((k[0], sid, "timeout", sus, spay, None))
-            state.remove()
-            yield pd.DataFrame(out, columns=cols)
-            return
-        pending = state.get if state.exists else None
-        rows = _sorted(batches, ["_t", id_col])
-        for t, i, st, nx, pay in (zip(rows["_t"], rows[id_col], rows[is_start], rows[is_next],
-                                      rows[payload]) if len(rows) else []):
-            t = int(t)
-            if pending is not None:
-                sid, sus, spay = pending
-                if t - sus < within_us:
-                    out.append((k[0], sid, "match" if nx else "discard", sus, spay, pay))
-                else:
-                    out.append((k[0], sid, "timeout", sus, spay, None))
-                pending = None
-            if st:
-                pending = (int(i), t, pay)
-        if pending is not None:
-            state.update(pending)
-            state.setTimeoutTimestamp((pending[1] + within_us) // 1000)
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=cols)
-
-    prepared = stream.select(key, id_col, ts, F.unix_micros(ts).alias("_t"),
-                             F.coalesce(F.col(is_start), F.lit(False)).alias(is_start),
-                             F.coalesce(F.col(is_next), F.lit(False)).alias(is_next), payload)
-    return prepared.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, {id_col} long, outcome string, start_us long, start string, next string",
-        "sid long, sus long, spay string", "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def source_time_maxima(stream: DataFrame, source: str, order: list[str], event_ms: str) -> DataFrame:
-    """Per source, the greatest event time before each row (``seen_before_ms``) and up to and
-    including it (``seen_ms``), carried across micro-batches in state.
-
-    This is the per-row watermark basis of a source: ``seen_before_ms - delay`` is
-    the bounded watermark in force when the row arrived, and ``seen_ms`` its
-    replace-by-maximum time. Rows of one source are processed in ``order``.
-    """
-    fields = [f for f in stream.schema.fields]
-    out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    out_ddl += ", seen_before_ms long, seen_ms long"
-    names = [f.name for f in fields]
-
-    def step(k, batches, state: GroupState):
-        seen = state.get[0] if state.exists else None
-        rows = _sorted(batches, order)
-        if not len(rows):
-            yield pd.DataFrame(columns=names + ["seen_before_ms", "seen_ms"])
-            return
-        times = rows[event_ms].astype("int64")
-        running = times.cummax() if seen is None else times.cummax().clip(lower=seen)
-        before = running.shift(1)
-        if seen is not None:
-            before.iloc[0] = seen
-        rows = rows.assign(seen_before_ms=before.astype("Int64"), seen_ms=running.astype("int64"))
-        state.update((int(running.iloc[-1]),))
-        yield rows[names + ["seen_before_ms", "seen_ms"]]
-
-    return stream.groupBy(source).applyInPandasWithState(
-        step, out_ddl, "seen long", "append", GroupStateTimeout.NoTimeout)
