@@ -1,5 +1,7 @@
+import io
 import json
-import tempfile
+import urllib.error
+import urllib.request
 
 from pyspark.sql import functions as F
 
@@ -11,19 +13,15 @@ from tidemark.streaming import search
 
 
 class FlakyTransport:
-    """Rejects every document on its first attempt, then stores it (made up for the test)."""
+    """Rejects every document on its first attempt and takes it on the second (made up for the test)."""
 
-    def __init__(self, root):
-        self.inner = search.FileTransport(root)
+    def __init__(self):
         self.seen = set()
 
     def send(self, docs):
-        first = [d for d in docs if d["doc_id"] not in self.seen]
+        answers = [(None, None) if d["doc_id"] in self.seen else (search.QUEUE_REJECTED, "queue full") for d in docs]
         self.seen.update(d["doc_id"] for d in docs)
-        if first:
-            return [(search.QUEUE_REJECTED, "queue full") if d in first else (None, None) for d in docs] \
-                if len(first) == len(docs) else self.inner.send(docs)
-        return self.inner.send(docs)
+        return answers
 
 
 def test_raw_index_matches_topic(spark, sf001):
@@ -49,11 +47,9 @@ def test_metric_index_names_and_documents(spark, sf001):
 
 
 def test_bounded_retry_then_success(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-index-")
     docs = sp.raw_documents(topics.of_topic(scan_table(spark, sf001, "topic_records"), "raw-logs"))
-    res = search.triage(search.write_documents(docs, FlakyTransport(root), bulk_size=10)).collect()
+    res = search.triage(search.write_documents(docs, FlakyTransport(), bulk_size=10)).collect()
     assert all(r.status == "indexed" and r.attempts == 2 and r.action == "none" for r in res)
-    assert search.read_file_index(spark, root).count() == len(res)
 
 
 def test_triage_rules(spark):
@@ -63,3 +59,30 @@ def test_triage_rules(spark):
     df = spark.createDataFrame(rows, "doc_id string, status string, error_type string, message string")
     got = {r.doc_id: r.action for r in search.triage(df).collect()}
     assert got == {"a": "none", "b": "retry", "c": "dead_letter", "d": "dead_letter", "e": "fail", "f": "fail"}
+
+
+def test_topic_is_indexed_from_a_start_offset_into_a_uri(spark, sf001, tmp_path):
+    index = search.TableIndex(f"file://{tmp_path}/index")
+    sp.index_topic(spark, sp._archive(sf001), "raw-logs", sp.raw_documents, index, f"file://{tmp_path}", start_offsets={0: 5})
+    got = {(r.partition, r.offset) for r in index.documents(spark).collect()}
+    want = {(r.partition, r.offset) for r in tp.topic_strings(spark, sf001).collect()}
+    assert got == {(p, o) for p, o in want if p or o >= 5}
+
+
+def test_http_answers(monkeypatch):
+    # Made up for the test: what a cluster and the network may answer.
+    answers = {
+        search.SOCKET_TIMEOUT: urllib.error.URLError(TimeoutError("timed out")),
+        search.IO_ERROR: urllib.error.URLError(ConnectionRefusedError("refused")),
+        search.QUEUE_REJECTED: urllib.error.HTTPError("http://a/_bulk", 429, "Too Many Requests", None, None),
+    }
+    transport = search.HttpBulkTransport(["http://a", "http://b"])
+    doc = {"index": "i", "doc_id": "1", "document": "{}"}
+    for kind, answer in answers.items():
+        def urlopen(request, timeout, answer=answer):
+            raise answer
+        monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+        assert transport.send([doc])[0][0] == kind
+    body = b'{"items": [{"index": {}}, {"index": {"error": {"type": "es_rejected_execution_exception", "reason": "full"}}}]}'
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: io.BytesIO(body))
+    assert transport.send([doc, doc]) == [(None, None), (search.QUEUE_REJECTED, "full")]

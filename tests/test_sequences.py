@@ -35,22 +35,22 @@ def _t(ms):
     return dt.datetime(2026, 5, 4, 8) + dt.timedelta(milliseconds=ms)
 
 
-def test_login_fixture(spark):
+def test_failed_logins(spark):
     # Login attempts made up for the test.
-    rows = [(1, "A", "fail", 0), (2, "A", "fail", 100), (3, "B", "fail", 200), (4, "B", "fail", 300),
-            (5, "A", "fail", 400), (6, "A", "fail", 500), (7, "B", "success", 600)]
+    rows = [(11, "kim", "fail", 0), (12, "lou", "fail", 50), (13, "kim", "fail", 900), (14, "kim", "fail", 2999),
+            (15, "kim", "fail", 3900), (16, "lou", "success", 4000), (17, "lou", "fail", 4100)]
     df = spark.createDataFrame([(i, u, t, _t(ms)) for i, u, t, ms in rows],
                                "login_id bigint, user_id string, type string, ts timestamp")
     got = patterns.consecutive_matches(df, ["user_id"], F.unix_micros("ts"), ["ts", "login_id"],
                                        F.col("type") == "fail", 3, 3_000_000, ["login_id"])
-    assert {(r.login_id, r.first_login_id) for r in got.collect()} == {(5, 1), (6, 2)}
+    assert {(r.login_id, r.first_login_id) for r in got.collect()} == {(14, 11)}
 
 
-def test_order_fixture_and_edges(spark):
+def test_order_outcomes_and_edges(spark):
     # Order actions made up for the test.
-    rows = [(1, "1", "order", 0), (2, "1", "pay", 1000), (3, "2", "pay", 2000), (4, "2", "order", 3000),
-            (5, "2", "order", 7000), (6, "3", "order", 0), (7, "3", "pay", 3000),
-            (8, "4", "order", 0), (9, "4", "browse", 1000), (10, "4", "pay", 2000)]
+    rows = [(1, "ann", "order", 40), (2, "ann", "pay", 2900), (3, "bo", "cancel", 10), (4, "bo", "order", 500),
+            (5, "bo", "order", 3500), (6, "cy", "order", 0), (7, "cy", "pay", 3000),
+            (8, "di", "order", 100), (9, "di", "browse", 101), (10, "di", "pay", 102)]
     df = spark.createDataFrame([(i, u, b, _t(ms)) for i, u, b, ms in rows],
                                "msg_id bigint, userid string, behave string, arrival_ts timestamp")
     # A tiny bucket forces neighbours to come from the adjacent bucket.

@@ -42,3 +42,9 @@ def test_running_count_hot_word_across_blocks(spark):
 def test_length_routing_and_short_count(spark, sf001):
     assert_same(words.word_length_side_outputs(spark, sf001), sf001, words.WORD_LENGTH_TAGS_SQL)
     assert_same(words.short_word_count(spark, sf001), sf001, words.SHORT_WORD_COUNT_SQL)
+
+
+def test_running_count_shuffles_the_input_once(spark, sf001):
+    plan = words.running_word_count(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the rows; the others carry the summary of blocks.
+    assert plan.count("Exchange hashpartitioning") <= 4

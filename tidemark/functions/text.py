@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 # A word is a run of ASCII letters, ASCII digits and underscores; everything else
 # (punctuation, blanks, accented and non-Latin letters) separates words.
-WORD_PATTERN = "[A-Za-z0-9_]+"
+BETWEEN_WORDS = "[^A-Za-z0-9_]+"
 
 
-def word_array(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
+def word_array(text: Column | str, between: str = BETWEEN_WORDS) -> Column:
     """Lower-case a line by Unicode default rules, then return its non-empty words in order.
 
     Lower-casing happens first, so a character whose lower-case form is an ASCII
     letter (such as the Kelvin sign) joins a word.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(col), F.lit(pattern), 0)
+    return F.array_remove(F.split(F.lower(col), between), "")
 
 
 def length_tag(word: Column | str, pivot: int = 5) -> Column:

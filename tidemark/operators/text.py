@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import WORD_PATTERN, length_tag, word_array
+from tidemark.functions.text import BETWEEN_WORDS, length_tag, word_array
 from tidemark.operators.sequence import prefix_aggregate
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("line_id",),
-             pattern: str = WORD_PATTERN) -> DataFrame:
+             between: str = BETWEEN_WORDS) -> DataFrame:
     """One row per word of every line: ``keep`` columns, ``pos`` (1-based) and ``word``.
 
     Lines without a word give no row; repeated lines give their words again.
     """
-    exploded = lines.select(*keep, F.posexplode(word_array(text, pattern)).alias("pos0", "word"))
+    exploded = lines.select(*keep, F.posexplode(word_array(text, between)).alias("pos0", "word"))
     return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), "word")
 
 

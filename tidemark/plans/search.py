@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidemark.session import fresh_dir
 from tidemark.sources import topics
 from tidemark.sources.tables import table_path
 from tidemark.streaming.runner import run
-from tidemark.streaming.search import FileTransport, IndexSink, position_doc_id, read_file_index
+from tidemark.streaming.search import TableIndex, position_doc_id
 
 RAW_INDEX = "raw_messages"
 METRICS_PREFIX = "metrics"
@@ -38,13 +40,19 @@ def metric_documents(records: DataFrame, prefix: str = METRICS_PREFIX) -> DataFr
                                                 F.col("tags")).alias("document"))
 
 
-def index_topic(spark: SparkSession, archive_path: str, topic: str, to_documents, transport,
-                work_dir: str, bulk_size: int = 40, writers: int | None = None,
-                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Stream one topic of an archived log into a search index through ``transport``."""
+def index_topic(spark: SparkSession, archive_path: str, topic: str, to_documents: Callable[[DataFrame], DataFrame],
+                sink: Callable[[DataFrame, int], None], work_dir: str, trigger: dict | None = None,
+                max_files_per_trigger: int | None = None, start_offsets: dict[int, int] | None = None) -> None:
+    """Stream one topic of an archived log into a search index.
+
+    ``sink`` takes the documents of a micro-batch: an ``IndexSink`` for a search
+    cluster, or a ``TableIndex``. ``start_offsets`` gives the first offset to read of
+    some partitions; the others are read from their start.
+    """
     records = topics.read_archive_stream(spark, archive_path, max_files_per_trigger) \
         .filter(F.col("topic") == topic)
-    sink = IndexSink(transport, f"{work_dir}/dead_letter", bulk_size=bulk_size, writers=writers)
+    for partition, offset in (start_offsets or {}).items():
+        records = records.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         sink(to_documents(topics.distinct_positions(df)), batch_id)
@@ -56,19 +64,18 @@ def _archive(data_dir: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _indexed(spark: SparkSession, data_dir: str, topic: str, to_documents, purpose: str) -> DataFrame:
+    work = fresh_dir(spark, purpose)
+    index = TableIndex(f"{work}/index")
+    index_topic(spark, _archive(data_dir), topic, to_documents, index, work)
+    return index.documents(spark).select("index", "partition", "offset", "doc_id", "document")
+
+
 def raw_messages_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw-logs message indexed once as a document holding its text; returns the index."""
-    work = fresh_dir(spark, "raw_to_index")
-    index_topic(spark, _archive(data_dir), "raw-logs", raw_documents, FileTransport(f"{work}/index"),
-                work, bulk_size=1)
-    return read_file_index(spark, f"{work}/index").select("index", "partition", "offset", "doc_id",
-                                                          "document")
+    return _indexed(spark, data_dir, "raw-logs", raw_documents, "raw_to_index")
 
 
 def metrics_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every named metric indexed into 'metrics_<name>' in bulks of 40 from 5 writers."""
-    work = fresh_dir(spark, "metrics_to_index")
-    index_topic(spark, _archive(data_dir), "metrics", metric_documents,
-                FileTransport(f"{work}/index"), work, bulk_size=40, writers=5)
-    return read_file_index(spark, f"{work}/index").select("index", "partition", "offset", "doc_id",
-                                                          "document")
+    """Every named metric indexed as a JSON document into 'metrics_<name>'; returns the indexes."""
+    return _indexed(spark, data_dir, "metrics", metric_documents, "metrics_to_index")

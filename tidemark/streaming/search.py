@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import base64
 import json
-import os
+import random
+import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Failure kinds reported by the transports, named after the errors a search
@@ -32,32 +32,31 @@ RESULT_SCHEMA = ("index string, doc_id string, partition int, offset bigint, att
                  "status string, error_type string, message string")
 
 
-class FileTransport:
-    """Writes each bulk as one JSON-lines file below ``root/<index>/``; never fails.
+class TableIndex:
+    """Keeps the documents of each micro-batch as JSON lines, one folder per index, under the batch id.
 
-    A stand-in for a search cluster where one can be read back as a table.
+    Takes the place of a search cluster: a ``foreachBatch`` sink written by Spark, so
+    ``root`` may lie in any store that Spark reaches. A replayed batch overwrites its own.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def send(self, docs: list[dict]) -> list[tuple[str | None, str | None]]:
-        by_index: dict[str, list[dict]] = {}
-        for d in docs:
-            by_index.setdefault(d["index"], []).append(d)
-        for index, items in by_index.items():
-            folder = f"{self.root}/{index}"
-            os.makedirs(folder, exist_ok=True)
-            with open(f"{folder}/bulk-{uuid.uuid4().hex}.json", "w", encoding="utf-8") as fh:
-                for d in items:
-                    fh.write(json.dumps(d, ensure_ascii=False) + "\n")
-        return [(None, None)] * len(docs)
+    def __call__(self, docs: DataFrame, batch_id: int) -> None:
+        docs.select("index", "doc_id", "partition", "offset", "document").write.mode("overwrite") \
+            .partitionBy("index").json(f"{self.root}/batch_id={batch_id}")
+
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """All documents; a message that was indexed twice counts once."""
+        schema = "doc_id string, partition int, offset bigint, document string, index string, batch_id bigint"
+        return spark.read.schema(schema).json(self.root).dropDuplicates(["index", "doc_id"]).drop("batch_id")
 
 
 class HttpBulkTransport:
     """Sends bulks to the ``_bulk`` endpoint of a search cluster over a list of hosts.
 
-    Hosts are tried in turn; credentials are options, never part of the code.
+    Each bulk starts with a host chosen at random and goes on to the next if one cannot be
+    reached. Credentials are options, never part of the code.
     """
 
     def __init__(self, hosts: list[str], user: str | None = None, password: str | None = None,
@@ -72,7 +71,7 @@ class HttpBulkTransport:
         body = "".join(json.dumps({"index": {"_index": d["index"], "_id": d["doc_id"]}}) + "\n"
                        + d["document"] + "\n" for d in docs).encode("utf-8")
         last_error: tuple[str, str] = (IO_ERROR, "no host")
-        for host in self.hosts:
+        for host in random.sample(self.hosts, len(self.hosts)):
             req = urllib.request.Request(f"{host.rstrip('/')}/_bulk", data=body, method="POST",
                                          headers={"Content-Type": "application/x-ndjson"})
             if self.auth:
@@ -80,11 +79,15 @@ class HttpBulkTransport:
             try:
                 with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                     items = json.loads(resp.read()).get("items", [])
-            except TimeoutError as err:
-                last_error = (SOCKET_TIMEOUT, str(err))
+            except urllib.error.HTTPError as err:
+                if err.code == 429:
+                    return [(QUEUE_REJECTED, str(err))] * len(docs)
+                last_error = (IO_ERROR, str(err))
                 continue
             except OSError as err:
-                last_error = (IO_ERROR, str(err))
+                # urllib wraps a timeout while connecting in an error of its own.
+                timeout = isinstance(getattr(err, "reason", err), TimeoutError)
+                last_error = (SOCKET_TIMEOUT if timeout else IO_ERROR, str(err))
                 continue
             out = []
             for item in items:
@@ -186,10 +189,3 @@ class IndexSink:
         fatal = stored.filter(F.col("action") == "fail").limit(1).collect()
         if fatal:
             raise RuntimeError(f"indexing failed: {fatal[0]['error_type']}: {fatal[0]['message']}")
-
-
-def read_file_index(spark, root: str) -> DataFrame:
-    """Documents stored by ``FileTransport``: the last write of each id wins."""
-    docs = spark.read.schema("index string, doc_id string, partition int, offset bigint, document string") \
-        .json(f"{root.rstrip('/')}/*")
-    return docs.dropDuplicates(["index", "doc_id"])
