@@ -18,6 +18,7 @@ CASES = [
     (orders, "order_outcomes_per_hour", orders.ORDER_OUTCOMES_PER_HOUR_SQL),
     (alarms, "alarm_clear_or_timeout", alarms.ALARM_CLEAR_OR_TIMEOUT_SQL),
     (alarms, "alarm_watermark_audit", alarms.ALARM_WATERMARK_AUDIT_SQL),
+    (alarms, "alarm_outages", alarms.ALARM_OUTAGES_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import lateness, patterns
+from tidemark.operators.sequence import prefix_aggregate
 from tidemark.sources.tables import scan_table
 
 WITHIN_US = 3_000_000
@@ -35,6 +36,24 @@ WITH m AS (
 SELECT *, coalesce(event_time <= watermark_ms, false) AS is_late FROM m
 """
 
+# Reference SQL (DuckDB): alarms between two CLEARs of a resource belong together.
+ALARM_OUTAGES_SQL = """
+WITH k AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE severity = 'CLEAR') OVER (
+    PARTITION BY resource_id ORDER BY event_time, alarm_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS clears FROM alarm_events),
+g AS (
+  SELECT resource_id, clears,
+         min({'t': event_time, 'id': alarm_id}) FILTER (WHERE severity = 'CRITICAL') AS o,
+         min({'t': event_time, 'id': alarm_id}) FILTER (WHERE severity = 'CLEAR') AS c,
+         count(*) FILTER (WHERE severity = 'CRITICAL') AS n,
+  FROM k GROUP BY ALL)
+SELECT o.id AS alarm_id, resource_id, o.t AS started_ms,
+       CASE WHEN c IS NOT NULL THEN c.id END AS clear_alarm_id, CASE WHEN c IS NOT NULL THEN c.t END AS cleared_ms,
+       CASE WHEN c IS NOT NULL THEN c.t - o.t END AS duration_ms, n::BIGINT AS critical_alarms
+FROM g WHERE n > 0
+"""
+
 
 def _alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "alarm_events")
@@ -63,3 +82,25 @@ def alarm_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     alarms = _alarms(spark, data_dir).select("alarm_id", "resource_id", "event_time")
     out = lateness.marker_watermark(alarms, "event_time", ["alarm_id"], F.lit(True))
     return out.select("alarm_id", "resource_id", "event_time", "watermark_ms", "is_late")
+
+
+def alarm_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resource, every outage from its first CRITICAL alarm to the next CLEAR, with its duration.
+
+    The number of earlier CLEARs of the resource tells outages apart, so a resource
+    with very many alarms is spread over tasks. Outages still open have no end.
+    """
+    alarms = _alarms(spark, data_dir).select("alarm_id", "resource_id", "event_time",
+                                             (F.col("severity") == "CRITICAL").alias("critical"),
+                                             (F.col("severity") == "CLEAR").alias("clear"))
+    order = ["event_time", "alarm_id"]
+    counted = prefix_aggregate(alarms, ["resource_id"], order, F.col("clear").cast("bigint"), "sum", "clears",
+                               inclusive=False)
+    at = F.struct(*order)
+    outages = counted.groupBy("resource_id", F.coalesce("clears", F.lit(0))).agg(
+        F.min(F.when(F.col("critical"), at)).alias("opening"), F.min(F.when(F.col("clear"), at)).alias("ending"),
+        F.count_if("critical").alias("critical_alarms")).filter("critical_alarms > 0")
+    return outages.select(
+        F.col("opening.alarm_id").alias("alarm_id"), "resource_id", F.col("opening.event_time").alias("started_ms"),
+        F.col("ending.alarm_id").alias("clear_alarm_id"), F.col("ending.event_time").alias("cleared_ms"),
+        (F.col("ending.event_time") - F.col("opening.event_time")).alias("duration_ms"), "critical_alarms")

@@ -70,9 +70,13 @@ def _closing_run(spark: SparkSession, data: DataFrame, build, work_dir: str, tim
 
 def closed_sessions(spark: SparkSession, data_dir: str, work_dir: str,
                     trigger: dict | None = None, close: bool = True,
-                    source_path: str | None = None, pace: int | None = None) -> DataFrame:
+                    source_path: str | None = None, pace: int | None = None,
+                    delay: str = "10 minutes") -> DataFrame:
     """Word sessions of arrival time (5 s of silence), each appended once after it closes.
 
+    Sessions wait ``delay`` for files that come out of order; the query's progress
+    counts rows that come later still (``numRowsDroppedByWatermark``).
+
     Open sessions live in the state store across micro-batches and restarts;
     ``close`` marks the end of input, which closes every session still open.
     """
@@ -80,7 +84,7 @@ def closed_sessions(spark: SparkSession, data_dir: str, work_dir: str,
     pairs = ingest.count_pairs(lines).select("arrival_ts", "word", "n")
 
     def build(df: DataFrame) -> DataFrame:
-        grouped = (df.withWatermark("arrival_ts", "0 seconds")
+        grouped = (df.withWatermark("arrival_ts", delay)
                      .groupBy(EOS, "word", F.session_window("arrival_ts", "5 seconds").alias("s"))
                      .agg(F.count(F.lit(1)).alias("rows"), F.sum("n").cast("bigint").alias("sum")))
         return grouped.select(EOS, "word", F.col("s.start").alias("window_start"),
