@@ -11,6 +11,7 @@ have not seen turns it into a score.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,8 @@ GRAM = 6
 #: A typical string occurs in this share of its class and this many times as often as in the other.
 MIN_SHARE, MIN_RATIO = 0.02, 12
 PREDICT_FROM = 0.3
+#: Bytes taken off for each doubling of a text's length, and the result where no window saves any.
+LENGTH_WEIGHT, NO_EVIDENCE = 0.6, -100.0
 
 
 def words(text: bytes) -> set[bytes]:
@@ -102,12 +105,15 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def evidence(contents: tuple[bytes, bytes]) -> Callable[[bytes], float]:
-    """A function that gives the bytes the toxic dictionary saves on a text's most telling windows."""
+    """A function that gives the bytes the toxic dictionary saves on a text's most telling windows.
+
+    The more windows a text has, the more one of them saves by chance; that much is taken off.
+    """
     toxic, ordinary = map(_compressor, contents)
 
     def saving(text: bytes) -> float:
         data = b" " + b" ".join(text.lower().split()) + b" "
-        begin, last, best, second = 0, len(data) - 1, 0, 0
+        begin, last, windows, best, second = 0, len(data) - 1, 0, 0, 0
         while begin < last:
             end = data.find(b" ", begin + WINDOW_BYTES)
             if end < 0:
@@ -116,27 +122,32 @@ def evidence(contents: tuple[bytes, bytes]) -> Callable[[bytes], float]:
             gain = len(ordinary(window)) - len(toxic(window))
             if gain > second:
                 best, second = (gain, best) if gain > best else (best, gain)
-            begin = end
-        return best + 0.2 * second
+            begin, windows = end, windows + 1
+        return best + 0.2 * second - LENGTH_WEIGHT * math.log2(windows + 1) if best else NO_EVIDENCE
     return saving
 
 
-def calibrated_threshold(savings: np.ndarray, toxic: np.ndarray) -> float:
-    """The saving from which on documents count as toxic: the best F1 on labelled documents."""
-    best, threshold = 0.0, 3.0
+def calibrated_threshold(savings: np.ndarray, toxic: np.ndarray, ordinary_weight: float = 1.0) -> float:
+    """The saving from which on documents count as toxic: the best F1 on labelled documents.
+
+    Each ordinary document stands for ``ordinary_weight`` of them.
+    """
+    best, threshold = 0.0, 2.0
     steps = np.unique(savings)
     for low, high in zip(steps, steps[1:]):
-        hits = toxic[savings >= high].sum()
-        f1 = 2 * hits / ((savings >= high).sum() + toxic.sum())
+        over = savings >= high
+        hits = toxic[over].sum()
+        f1 = 2 * hits / (hits + ordinary_weight * (over.sum() - hits) + toxic.sum())
         if f1 > best:
-            best, threshold = f1, (low + high) / 2
-    return max(float(threshold), 0.5)
+            best, threshold = f1, (max(low, high - 2) + high) / 2
+    return float(threshold)
 
 
-def fit(texts: list[bytes], toxic: list[int]) -> tuple[tuple[bytes, bytes], float] | None:
+def fit(texts: list[bytes], toxic: list[int], toxic_share: float = 0.5) -> tuple[tuple[bytes, bytes], float] | None:
     """Dictionaries and threshold from labelled texts; None if either class has none.
 
-    Every fourth document of a class serves to calibrate the threshold only.
+    Every fourth document of a class serves to calibrate the threshold only, for a
+    corpus of which ``toxic_share`` is toxic.
     """
     classes = [[words(t) for t, y in zip(texts, toxic) if y == label] for label in (1, 0)]
     if not all(classes):
@@ -150,7 +161,8 @@ def fit(texts: list[bytes], toxic: list[int]) -> tuple[tuple[bytes, bytes], floa
             savings.append(saving(text))
             labels.append(label)
         place[label] += 1
-    return learned, calibrated_threshold(np.array(savings), np.array(labels))
+    weight = (1 - toxic_share) / toxic_share * sum(labels) / (len(labels) - sum(labels))
+    return learned, calibrated_threshold(np.array(savings), np.array(labels), weight)
 
 
 def _scored(model: tuple[tuple[bytes, bytes], float] | None):
@@ -185,7 +197,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     chosen = (texts.filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(picked), "id")
               .dropDuplicates(["id"]).collect())
     chosen.sort(key=lambda r: r["id"])
-    model = fit([r["text"].encode() for r in chosen], [r["toxic"] for r in chosen])
+    share = known.agg(F.avg("toxic")).first()[0]
+    model = fit([r["text"].encode() for r in chosen], [r["toxic"] for r in chosen], share)
     return texts.mapInArrow(_scored(model), "id bigint, score double").withColumnRenamed("id", id_col)
 
 
