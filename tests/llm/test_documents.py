@@ -108,6 +108,31 @@ def test_toxicity_on_documents_the_fit_has_not_seen(spark, docs_of):
     assert right >= 0.95
 
 
+def test_toxicity_in_a_language_that_few_documents_have():
+    # Made up for the test: one document in nine is in another language, whose ordinary texts hold
+    # the telling word at times too.
+    def text(i, toxic):
+        if i % 9:
+            return prose(80, 2 * i + toxic) + " dimwittedness blockheadedness" * toxic
+        pick = random.Random(2 * i + toxic)
+        foreign = [pick.choice(["gora", "reka", "svet", "most", "pesem", "zima"]) + str(pick.randrange(9)) for _ in range(80)]
+        for at in range(0, 80, 10) if toxic else [5] if i % 45 == 0 else []:
+            foreign[at] = "butastorija"
+        return " ".join(foreign)
+    rows = [(text(i, toxic).encode(), toxic) for i in range(600) for toxic in (0, 1)]
+    model = toxicity.fit(*zip(*rows))
+    saving = toxicity.evidence(model[0])
+    few = [(i, toxic) for i in range(603, 1000, 9) for toxic in (0, 1)]
+    assert np.mean([(saving(text(i, toxic).encode()) >= model[1]) == toxic for i, toxic in few]) >= 0.95
+
+
+def test_copies_of_a_toxic_text_count_once():
+    # Made up for the test.
+    copied = prose(80, 1).replace("river", "lantern").encode()
+    texts = [copied] * 40 + [prose(80, i).encode() for i in range(2, 100)]
+    assert [t for t, _ in toxicity.without_copies(texts, [1] * 40 + [0] * 98)].count(copied) == 1
+
+
 def test_toxicity_of_odd_rows_and_missing_labels(spark, docs_of):
     labels = spark.createDataFrame([(4, 1), (None, 1), (5, None)], "doc_id bigint, toxic int")
     rows = toxicity.score_toxicity(docs_of(ODD), labels).collect()

@@ -2,11 +2,11 @@
 
 Two zstandard dictionaries are learned from labelled documents. Both begin with the
 most common words of ordinary text; then follow strings typical of their own class:
-byte strings that many of its documents hold and few of the other's. Every text is
-cut into windows of a few words, and each window is compressed with both
-dictionaries. The bytes that the toxic dictionary saves on the most telling windows
-are the evidence; a threshold calibrated on labelled documents that the dictionaries
-have not seen turns it into a score.
+byte strings that more of its documents hold than chance allows, also where only a
+small language uses them. Every text is cut into windows of a few words, and each
+window is compressed with both dictionaries. The bytes that the toxic dictionary
+saves on all windows, relative to their number, are the evidence; a threshold
+calibrated on labelled documents held back from the dictionaries turns it into a score.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import utf8
+from tidemark.llm.near_duplicates import retained_runs, shingle_set
 from tidemark.sources.tables import table_path
 
 #: Labelled documents of each class that the fit looks at, and the longest text among them.
@@ -30,11 +31,12 @@ SAMPLE_CHARS = 20_000
 WINDOW_BYTES = 40
 COMMON_WORDS = 2_000
 GRAM = 6
-#: A typical string occurs in this share of its class and this many times as often as in the other.
-MIN_SHARE, MIN_RATIO = 0.02, 12
+#: A typical string is in at least this many documents of its class, this many times as often as in the
+#: other, and has this log-likelihood ratio, which chance reaches less than once in a million strings.
+MIN_DOCUMENTS, MIN_RATIO, MIN_LIKELIHOOD = 8, 3, 26
 PREDICT_FROM = 0.3
-#: Bytes taken off for each doubling of a text's length, and the result where no window saves any.
-LENGTH_WEIGHT, NO_EVIDENCE = 0.6, -100.0
+#: The result for texts without words.
+NO_EVIDENCE = -100.0
 
 
 def words(text: bytes) -> set[bytes]:
@@ -45,6 +47,13 @@ def _grams(word: bytes) -> set[bytes]:
     return {word[i:i + GRAM] for i in range(len(word) - GRAM + 1)}
 
 
+def _likelihood(a: int, b: int, of_a: int, of_b: int) -> float:
+    """Log-likelihood ratio of a string that ``a`` of ``of_a`` and ``b`` of ``of_b`` documents hold."""
+    share = (a + b) / (of_a + of_b)
+    cells = ((a, of_a * share), (b, of_b * share), (of_a - a, of_a * (1 - share)), (of_b - b, of_b * (1 - share)))
+    return 2 * sum(n * math.log(n / expected) for n, expected in cells if n)
+
+
 def typical_strings(own: list[set[bytes]], other: list[set[bytes]]) -> list[bytes]:
     """Strings that set the documents of one class apart, most frequent first.
 
@@ -53,9 +62,9 @@ def typical_strings(own: list[set[bytes]], other: list[set[bytes]]) -> list[byte
     that an entry explains count no further.
     """
     held, foreign = (Counter(g for doc in docs for g in set().union(*map(_grams, doc))) for docs in (own, other))
-    least = max(3, MIN_SHARE * len(own))
     telling = {g for g, n in held.items()
-               if n >= least and n / len(own) >= MIN_RATIO * (foreign[g] + 1) / (len(other) + 1)}
+               if n >= MIN_DOCUMENTS and n / len(own) >= MIN_RATIO * foreign[g] / len(other)
+               and _likelihood(n, foreign[g], len(own), len(other)) >= MIN_LIKELIHOOD}
     times, bearing = Counter(w for doc in own for w in doc), defaultdict(set)
     for word in times:
         for gram in _grams(word) & telling:
@@ -65,7 +74,7 @@ def typical_strings(own: list[set[bytes]], other: list[set[bytes]]) -> list[byte
         weight = {g: sum(times[w] for w in ws) for g, ws in bearing.items()}
         text = max(weight, key=lambda g: (weight[g], g))
         explained, total = bearing[text], weight[text]
-        if total < least:
+        if total < MIN_DOCUMENTS:
             break
         for step in (-1, 1):
             while True:
@@ -105,25 +114,23 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def evidence(contents: tuple[bytes, bytes]) -> Callable[[bytes], float]:
-    """A function that gives the bytes the toxic dictionary saves on a text's most telling windows.
+    """A function that gives the bytes the toxic dictionary saves on all windows of a text.
 
-    The more windows a text has, the more one of them saves by chance; that much is taken off.
+    They are divided by the square root of the number of windows, as what chance saves grows with it.
     """
     toxic, ordinary = map(_compressor, contents)
 
     def saving(text: bytes) -> float:
         data = b" " + b" ".join(text.lower().split()) + b" "
-        begin, last, windows, best, second = 0, len(data) - 1, 0, 0, 0
+        begin, last, windows, total = 0, len(data) - 1, 0, 0
         while begin < last:
             end = data.find(b" ", begin + WINDOW_BYTES)
             if end < 0:
                 end = last
             window = data[begin:end + 1]
-            gain = len(ordinary(window)) - len(toxic(window))
-            if gain > second:
-                best, second = (gain, best) if gain > best else (best, gain)
+            total += len(ordinary(window)) - len(toxic(window))
             begin, windows = end, windows + 1
-        return best + 0.2 * second - LENGTH_WEIGHT * math.log2(windows + 1) if best else NO_EVIDENCE
+        return total / math.sqrt(windows) if windows else NO_EVIDENCE
     return saving
 
 
@@ -143,26 +150,43 @@ def calibrated_threshold(savings: np.ndarray, toxic: np.ndarray, ordinary_weight
     return float(threshold)
 
 
+def without_copies(texts: list[bytes], toxic: list[int]) -> list[tuple[bytes, int]]:
+    """Texts that have words, with their labels; of near copies in one class, the first.
+
+    Else a text with many copies would make its own words typical of the class.
+    """
+    seen, distinct = set(), []
+    for text, label in zip(texts, toxic):
+        shingles = shingle_set(text)
+        runs = {(label, run) for run in retained_runs(shingles).tolist()} if len(shingles) else set()
+        if runs and not runs & seen:
+            distinct.append((text, label))
+        seen |= runs
+    return distinct
+
+
 def fit(texts: list[bytes], toxic: list[int], toxic_share: float = 0.5) -> tuple[tuple[bytes, bytes], float] | None:
     """Dictionaries and threshold from labelled texts; None if either class has none.
 
-    Every fourth document of a class serves to calibrate the threshold only, for a
-    corpus of which ``toxic_share`` is toxic.
+    The threshold is calibrated for a corpus of which ``toxic_share`` is toxic, on every
+    fourth document of a class and with dictionaries of the others. The dictionaries
+    returned are learned from all, so that small languages have enough documents.
+    Near copies count once.
     """
-    classes = [[words(t) for t, y in zip(texts, toxic) if y == label] for label in (1, 0)]
+    labelled = without_copies(texts, toxic)
+    classes = [[words(t) for t, y in labelled if y == label] for label in (1, 0)]
     if not all(classes):
         return None
     seen = [[d for i, d in enumerate(c) if i % 4 or len(c) < 8] for c in classes]
-    learned = dictionaries(*seen)
-    saving, place = evidence(learned), Counter()
+    saving, place = evidence(dictionaries(*seen)), Counter()
     savings, labels = [], []
-    for text, label in zip(texts, toxic):
+    for text, label in labelled:
         if place[label] % 4 == 0:
             savings.append(saving(text))
             labels.append(label)
         place[label] += 1
     weight = (1 - toxic_share) / toxic_share * sum(labels) / (len(labels) - sum(labels))
-    return learned, calibrated_threshold(np.array(savings), np.array(labels), weight)
+    return dictionaries(*classes), calibrated_threshold(np.array(savings), np.array(labels), weight)
 
 
 def _scored(model: tuple[tuple[bytes, bytes], float] | None):
