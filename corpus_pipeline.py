@@ -42,8 +42,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _of(docs, near_duplicates(docs).filter("kept"))
+    """Keep the document with the smallest id of each group of documents that are at least 80 percent alike."""
+    return _of(docs, near_duplicates(docs, min_percent=80).filter("kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

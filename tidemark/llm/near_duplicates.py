@@ -1,14 +1,14 @@
 """Groups of documents that are the same but for a few words.
 
 Two documents are linked when their sets of five-word shingles have a Jaccard
-similarity of at least 0.85; documents connected by links form a group. All
+similarity of at least a threshold; documents connected by links form a group. All
 shingles are ordered by one hash function, and small bottom-k sketches under that
 order find the pairs worth comparing:
 
 1. Documents with equal sets collapse to the one with the smallest id.
-2. Hash values are dealt into 24 classes. The six smallest values of a class form
-   one retained run, and an inverted list holds the documents that retain the
-   same run. Linked documents share at least one run but for a chance of about
+2. Hash values are dealt into classes. The few smallest values of a class form one
+   retained run (24 runs of six values for a threshold of 0.85), and an inverted
+   list holds the documents that retain the same run. Linked documents share at least one run but for a chance of about
    1 in 80,000 at the threshold itself and far less above it; documents that
    merely share a passage rarely do. Lists chain documents to families.
 3. Within a family, inverted lists of the 256 smallest values count overlaps,
@@ -21,7 +21,9 @@ compared, so no document is left out however large a family grows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ from tidemark.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
-CLASSES, RUN = 24, 6
+#: Documents at the threshold share a given run with at most this chance, and no run at all with at most that one.
+RUN_CHANCE, MISS_CHANCE = 0.38, 1 / 80_000
 SKETCH = 256
-#: The union-sketch estimate may fall this far below the threshold: over five standard deviations.
-SLACK = 0.12
+#: Standard deviations that the union-sketch estimate may fall below the threshold.
+DEVIATIONS = 5.4
 #: Shingles that one block of a family may hold.
 BLOCK_SHINGLES = 3_000_000
 
@@ -55,37 +58,49 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(windows(words, min(SHINGLE_WORDS, len(words))))
 
 
-def retained_runs(shingles: np.ndarray) -> np.ndarray:
+@lru_cache
+def run_shape(min_percent: int) -> tuple[int, int]:
+    """Number and length of the retained runs that find documents of at least this similarity."""
+    similarity = min(min_percent, 99) / 100
+    length = math.ceil(math.log(RUN_CHANCE) / math.log(similarity))
+    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity ** length)), length
+
+
+def retained_runs(shingles: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
     """One value for each class of the hash range that holds shingles: its smallest values combined."""
-    classes = (shingles >> np.uint64(32)) % np.uint64(CLASSES)
+    n_classes, length = run_shape(min_percent)
+    classes = (shingles >> np.uint64(32)) % np.uint64(n_classes)
     dealt = shingles[np.argsort(classes, kind="stable")]
-    counts = np.bincount(classes.astype(np.int64), minlength=CLASSES)
-    at = (np.cumsum(counts) - counts)[:, None] + np.arange(RUN)
-    held = np.arange(RUN) < counts[:, None]
+    counts = np.bincount(classes.astype(np.int64), minlength=n_classes)
+    at = (np.cumsum(counts) - counts)[:, None] + np.arange(length)
+    held = np.arange(length) < counts[:, None]
     runs = np.where(held, dealt[np.minimum(at, len(dealt) - 1)], np.uint64(0))
-    out = np.arange(CLASSES, dtype=np.uint64)
-    for k in range(RUN):
+    out = np.arange(n_classes, dtype=np.uint64)
+    for k in range(length):
         out = mix(out * np.uint64(BASE) + runs[:, k])
     return out[counts > 0]
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, first, second, runs = [], [], [], []
-        for text in utf8(batch.column(1)):
-            shingles = shingle_set(text)
-            sizes.append(len(shingles))
-            first.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
-            second.append(int(np.bitwise_xor.reduce(mix(shingles + np.uint64(BASE))).view(np.int64)))
-            runs.append(retained_runs(shingles).view(np.int64) if len(shingles) else np.empty(0, np.int64))
-        offsets = np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.concatenate([*runs, np.empty(0, np.int64)]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-             pa.array(second, pa.int64()), lists], ["id", "n_shingles", "set_a", "set_b", "runs"])
-
-
-def joining_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> list[tuple[int, int]]:
+def _described(min_percent: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second, runs = [], [], [], []
+            for text in utf8(batch.column(1)):
+                shingles = shingle_set(text)
+                sizes.append(len(shingles))
+                first.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
+                second.append(int(np.bitwise_xor.reduce(mix(shingles + np.uint64(BASE))).view(np.int64)))
+                runs.append(retained_runs(shingles, min_percent).view(np.int64) if len(shingles) else np.empty(0, np.int64))
+            offsets = np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate([*runs, np.empty(0, np.int64)]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
+                 pa.array(second, pa.int64()), lists], ["id", "n_shingles", "set_a", "set_b", "runs"])
+    return describe
+
+
+def joining_links(sets: list[np.ndarray], side: np.ndarray | None = None,
+                  min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
     """Links (positions in ``sets``) that connect all linked sets, at most one fewer than there are sets.
 
     With ``side``, only sets of different sides are compared.
@@ -98,6 +113,8 @@ def joining_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> lis
             i = parent[i]
         return i
 
+    least_similar = min_percent / 100
+    slack = DEVIATIONS * math.sqrt(least_similar * (1 - least_similar) / SKETCH)
     sizes = np.array([len(s) for s in sets])
     kept = np.minimum(sizes, SKETCH)
     owners = np.repeat(np.arange(len(sets), dtype=np.int32), kept)
@@ -115,8 +132,8 @@ def joining_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> lis
         lists = [by_value[b:b + n] for b, n in zip(begins[slots].tolist(), held[slots].tolist())]
         overlap = np.bincount(np.concatenate(lists), minlength=len(sets))
         least = np.minimum(kept[i], kept)
-        near = np.flatnonzero((overlap >= (MIN_PERCENT / 100 - 2 * SLACK) * least)
-                              & (100 * np.minimum(sizes[i], sizes) >= MIN_PERCENT * np.maximum(sizes[i], sizes)))
+        near = np.flatnonzero((overlap >= (least_similar - 2 * slack) * least)
+                              & (100 * np.minimum(sizes[i], sizes) >= min_percent * np.maximum(sizes[i], sizes)))
         near = near[near > i]
         if side is not None:
             near = near[side[near] != side[i]]
@@ -129,29 +146,32 @@ def joining_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> lis
                 limit = min(a[-1] if sizes[i] > SKETCH else b[-1], b[-1] if sizes[j] > SKETCH else a[-1])
                 union = np.searchsorted(a, limit, "right") + np.searchsorted(b, limit, "right")
                 both = len(np.intersect1d(a[a <= limit], b[b <= limit], assume_unique=True))
-                if both < (MIN_PERCENT / 100 - SLACK) * (union - both):
+                if both < (least_similar - slack) * (union - both):
                     continue
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= MIN_PERCENT * (sizes[i] + sizes[j] - shared):
+            if 100 * shared >= min_percent * (sizes[i] + sizes[j] - shared):
                 parent[root(i)] = root(j)
                 found.append((i, j))
     return found
 
 
-def _family_links(key: tuple, family: pa.Table) -> pa.Table:
-    """Links within one family, or between the two blocks of it that the key names."""
-    family = family.combine_chunks()
-    sets = [shingle_set(t) for t in utf8(family.column("text"))]
-    side = family.column("block").to_numpy() if key[1].as_py() != key[2].as_py() else None
-    links = np.array(joining_links(sets, side), dtype=np.int64).reshape(-1, 2)
-    ids = family.column("id")
-    return pa.table([ids.take(pa.array(links[:, 0])), ids.take(pa.array(links[:, 1]))], ["a", "b"])
+def _family_links(min_percent: int):
+    def links_of(key: tuple, family: pa.Table) -> pa.Table:
+        """Links within one family, or between the two blocks of it that the key names."""
+        family = family.combine_chunks()
+        sets = [shingle_set(t) for t in utf8(family.column("text"))]
+        side = family.column("block").to_numpy() if key[1].as_py() != key[2].as_py() else None
+        links = np.array(joining_links(sets, side, min_percent), dtype=np.int64).reshape(-1, 2)
+        ids = family.column("id")
+        return pa.table([ids.take(pa.array(links[:, 0])), ids.take(pa.array(links[:, 1]))], ["a", "b"])
+    return links_of
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                    block_shingles: int = BLOCK_SHINGLES, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Documents are linked from a similarity of ``min_percent`` (1 to 100) on.
     ``component_id`` is the smallest id that links reach, and ``kept`` marks the
     document that bears it. Documents without words (null, empty or blank text)
     are linked with nothing. Rows that share an id are one document and are kept
@@ -161,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     described = saved(texts.mapInArrow(
-        _described, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, runs array<bigint>"), "near")
+        _described(min_percent), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, runs array<bigint>"), "near")
     copies = (described.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles")
               .agg(F.min(F.struct("id", "runs")).alias("least"), F.count(F.lit(1)).alias("copies")))
     copies = saved(copies.select("set_a", "set_b", "n_shingles", "copies", "least.id", "least.runs"), "near")
@@ -177,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
     links = (texts.join(members, "id")
              .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .applyInArrow(_family_links, "a bigint, b bigint"))
+             .applyInArrow(_family_links(min_percent), "a bigint, b bigint"))
     groups = connected_components(links)
 
     group_of_set = (copies.join(groups, copies.id == groups.node, "left").filter("copies > 1 OR component IS NOT NULL")
@@ -190,4 +210,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document of the corpus."""
-    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")), min_percent=85)
