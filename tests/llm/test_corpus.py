@@ -106,6 +106,13 @@ def test_leaks_also_with_other_numbers_and_names(spark, docs_of):
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs_of([]), items).count() == 0
 
 
+def test_leaks_in_other_case(spark, docs_of):
+    question = "Does Anna or Peter reach London first if Anna leaves Paris at 9 and Peter leaves Rome at 7?"
+    items = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    docs = docs_of([(1, question.lower()), (2, f"so it says: {question.upper()}")])
+    assert {(r.doc_id, r.coverage) for r in find_leaks(docs, items).collect()} == {(1, 1.0), (2, 1.0)}
+
+
 def _tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

@@ -1,8 +1,9 @@
 """Finding benchmark questions in training text, also with other numbers and names.
 
 Texts become templates: numbers, names and units give way to typed placeholders, and
-all other words are lower-cased. Windows of six template words are hashed, and the
-windows of all documents meet those of the benchmark in a hash join. A placeholder
+all other words are lower-cased. Windows of six words are hashed twice, as template
+and as plain lower-cased words, which also finds text in other case. The windows of
+all documents meet those of the benchmark in a hash join. A placeholder
 can hide any word, so the words behind them are compared next: along one alignment of
 document and question, each word of the question must stand for the same word of the
 document wherever it occurs. A question counts as leaked if consistent alignments
@@ -45,14 +46,18 @@ def _template(token: Column) -> Column:
 
 
 def _windows(texts: DataFrame, size: int, keep: list[str]) -> DataFrame:
-    """One row per window: ``keep``, its place ``at``, its ``hash`` and all ``tokens`` of the text."""
+    """One row per window and form: ``keep``, its place ``at``, its ``hash`` and all ``tokens`` of the text.
+
+    The forms are the template and the plain words; a window without placeholders has one.
+    """
     tokens = texts.select(*keep, _tokens("text").alias("tokens"))
     template = tokens.filter(F.size("tokens") >= size).withColumn(
-        "template", F.transform("tokens", lambda t: F.xxhash64(_template(t))))
-    starts = template.select("*", F.posexplode("template").alias("at", "first")).filter(
+        "template", F.transform("tokens", lambda t: F.xxhash64(_template(t)))).withColumn(
+        "plain", F.transform("tokens", lambda t: F.xxhash64(F.lower(t))))
+    starts = template.select("*", F.posexplode("template").alias("at", "_")).filter(
         F.col("at") <= F.size("template") - size)
-    following = [F.get("template", F.col("at") + k) for k in range(1, size)]
-    return starts.select(*keep, "tokens", "at", F.xxhash64("first", *following).alias("hash"))
+    forms = [F.xxhash64(*[F.get(form, F.col("at") + k) for k in range(size)]) for form in ("template", "plain")]
+    return starts.select(*keep, "tokens", "at", F.explode(F.array_distinct(F.array(*forms))).alias("hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
