@@ -113,6 +113,16 @@ def test_leaks_in_other_case(spark, docs_of):
     assert {(r.doc_id, r.coverage) for r in find_leaks(docs, items).collect()} == {(1, 1.0), (2, 1.0)}
 
 
+def test_leaks_with_one_inconsistent_word(spark, docs_of):
+    marbles = ("Tom packs 2 red and 2 blue marbles into a wooden box and then asks his sister to guess "
+               "how many marbles the box holds in all")
+    quoted = "When Anna sells the old boat that Anna painted she gives half of the money to"
+    items = spark.createDataFrame([(1, marbles), (2, f"{quoted} Anna and keeps the rest")], "item_id bigint, text string")
+    docs = docs_of([(1, marbles.replace("2 red", "3 red").replace("2 blue", "4 blue")),
+                    (2, f"{quoted} Berlin, where nothing else is known.")])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
+
+
 def _tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

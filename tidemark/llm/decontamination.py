@@ -3,16 +3,16 @@
 Texts become templates: numbers, names and units give way to typed placeholders, and
 all other words are lower-cased. Windows of six words are hashed twice, as template
 and as plain lower-cased words, which also finds text in other case. The windows of
-all documents meet those of the benchmark in a hash join. A placeholder
-can hide any word, so the words behind them are compared next: along one alignment of
-document and question, each word of the question must stand for the same word of the
-document wherever it occurs. A question counts as leaked if consistent alignments
-cover at least half of its windows.
+all documents meet those of the benchmark in a hash join. A placeholder can hide any
+word, so the words behind them are compared next: along one run of adjacent windows,
+each word of the question must stand for the same word of the document, and windows
+that hold a word for which this fails do not count. A question counts as leaked if
+the others cover at least half of its windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import saved
@@ -60,12 +60,37 @@ def _windows(texts: DataFrame, size: int, keep: list[str]) -> DataFrame:
     return starts.select(*keep, "tokens", "at", F.explode(F.array_distinct(F.array(*forms))).alias("hash"))
 
 
+def _consistent(found: DataFrame) -> DataFrame:
+    """Windows whose words stand for the same words throughout their run of adjacent windows.
+
+    The outermost word of a run may belong to the text around a quote; if it differs
+    from the question's, it speaks against its own window only.
+    """
+    line = ["id", "item", "shift"]
+    end = F.col("item_at") + F.size("asked") - 1
+    # All steps group by these two columns and more, so rows move once.
+    found = found.repartition("id", "item").withColumn(
+        "run", F.col("item_at") - F.dense_rank().over(Window.partitionBy(*line).orderBy("item_at")))
+    run = Window.partitionBy(*line, "run")
+    words = found.withColumn("begins", F.min("item_at").over(run)).withColumn("ends", F.max(end).over(run)).select(
+        *line, "run", "item_at", "begins", "ends", F.posexplode(F.arrays_zip("asked", "given")).alias("k", "pair"))
+    place, word, given = F.col("item_at") + F.col("k"), F.col("pair.asked"), F.lower("pair.given")
+    words = words.select(*line, "run", "item_at", word.alias("word"), given.alias("given"), (
+        ((place == F.col("begins")) | (place == F.col("ends"))) & (F.lower(word) != given)).alias("outer"))
+    same = Window.partitionBy(*line, "run", "word")
+    inner = F.when(~F.col("outer"), F.col("given"))
+    words = words.withColumn("low", F.min(inner).over(same)).withColumn("high", F.max(inner).over(same))
+    broken = (F.col("low") != F.col("high")) | (F.col("given") != F.col("low"))
+    return (words.groupBy(*line, "item_at").agg(F.max(F.coalesce(broken, F.lit(False))).alias("broken"))
+            .filter("NOT broken"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text",
                broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """One row per document and benchmark item found in it: the two ids and ``coverage``.
 
-    ``coverage`` is the share of the item's windows found in consistent alignments.
+    ``coverage`` is the share of the item's windows found with consistent words.
     Items of fewer than six words are looked for as a whole; items and documents
     without words match nothing. Rows without an id are ignored; rows that share an id
     are one document or item. A benchmark of any size is worked through in blocks that
@@ -93,14 +118,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                             F.lit(0.0).alias("coverage")).limit(0)
     found = saved(found, "leaks")
 
-    place = ["id", "item", "shift"]
-    pairs = (found.select(*place, F.inline(F.arrays_zip("asked", "given")))
-             .filter(_template(F.col("asked")).isin(SLOTS)))
-    broken = (pairs.groupBy(*place, "asked").agg(F.min("given").alias("low"), F.max("given").alias("high"))
-              .filter("low != high").select(*place).distinct())
     total = (items.filter("size > 0").groupBy("item")
              .agg(F.max(F.size(_tokens("text")) - F.col("size") + 1).alias("windows")))
-    return (found.join(broken, place, "left_anti").groupBy("id", "item")
+    return (_consistent(found).groupBy("id", "item")
             .agg(F.count_distinct("item_at").alias("seen")).join(total, "item")
             .withColumn("coverage", F.least(F.lit(1.0), F.col("seen") / F.col("windows")))
             .filter(F.col("coverage") >= MIN_COVERAGE)
