@@ -11,12 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.components import saved
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
+from tidemark.operators.components import saved
 from tidemark.sources.tables import table_path
 
 

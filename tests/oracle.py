@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["word_lines", "count_lines", "corpus_lines", "logins", "order_messages",
           "alarm_events", "sensor_readings", "alerts", "grades", "salaries", "students",
-          "topic_records"]
+          "topic_records", "live_metric_records", "group_offsets", "order_events", "page_fetches"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -34,6 +34,13 @@ STUDENTS = _s(("id", LongType()), ("name", StringType()), ("password", StringTyp
 TOPIC_RECORDS = _s(("key", BinaryType()), ("value", BinaryType()), ("topic", StringType()),
                    ("partition", IntegerType()), ("offset", LongType()),
                    ("timestamp", TimestampType()), ("timestampType", IntegerType()))
+LIVE_METRIC_RECORDS = TOPIC_RECORDS
+GROUP_OFFSETS = _s(("commit_id", LongType()), ("group_id", StringType()), ("topic", StringType()),
+                   ("partition", IntegerType()), ("next_offset", LongType()), ("committed_at", TimestampType()))
+ORDER_EVENTS = _s(("event_id", LongType()), ("arrival_ts", TimestampType()), ("order_id", LongType()),
+                  ("user_id", StringType()), ("action", StringType()), ("event_ts", TimestampType()))
+PAGE_FETCHES = _s(("fetch_id", LongType()), ("fetched_at", TimestampType()), ("url", StringType()),
+                  ("status", IntegerType()), ("redirect_url", StringType()), ("canonical_url", StringType()))
 
 TABLES = {
     "word_lines": WORD_LINES,
@@ -48,4 +55,8 @@ TABLES = {
     "salaries": SALARIES,
     "students": STUDENTS,
     "topic_records": TOPIC_RECORDS,
+    "live_metric_records": LIVE_METRIC_RECORDS,
+    "group_offsets": GROUP_OFFSETS,
+    "order_events": ORDER_EVENTS,
+    "page_fetches": PAGE_FETCHES,
 }
