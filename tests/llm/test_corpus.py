@@ -12,19 +12,9 @@ import numpy as np
 import pytest
 
 from tidemark.llm import line_dedup, near_duplicates, packing, url_filter, warc
-from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import find_leaks
 
 
-def test_components_of_chains_hubs_and_odd_links(spark):
-    chain = [(i, i + 1) for i in range(100, 140)]
-    hub = [(1, i) for i in range(200, 400)]
-    odd = [(7, 7), (None, 3), (3, None), (9, 8), (9, 8)]
-    found = dict(connected_components(spark.createDataFrame(chain + hub + odd, "a bigint, b bigint")).collect())
-    assert found == {i: 100 for i in range(100, 141)} | {i: 1 for i in (1, *range(200, 400))} | {8: 8, 9: 8}
-    assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
-
-
 def _sets(text):
     words = text.encode().lower().split()
     size = min(5, len(words))
@@ -168,6 +158,17 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
     assert (rows[2].host, rows[2].path, rows[8].host, rows[10].host) == ("b.net", "/x", "", "net")
 
 
+def test_block_decisions_reach_all_aliases(spark):
+    chain = [(f"https://c.com/{i}", f"https://c.com/{i + 1}#x") for i in range(60)] + [("https://c.com/60", "HTTP://bad.net/")]
+    hub = [(f"https://h.com/{i}", "https://h.com/") for i in range(500)] + [("https://h.com/", "https://ok.example.net/en/")]
+    links = spark.createDataFrame([*chain, *hub, ("https://h.com/1", "https://bad.net/2")], "url string, target string")
+    pages = spark.createDataFrame([*enumerate(u for u, _ in chain + hub), (9999, "https://c.com/0?other")], "page_id bigint, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, links).collect()}
+    assert all(verdicts[i] == "block" for i in range(61)) and all(verdicts[i] == "allow" for i in [*range(61, 562), 9999])
+    assert url_filter.filter_urls(pages.limit(0), links).count() == 0
+    assert {r.verdict for r in url_filter.filter_urls(pages, links.limit(0)).collect()} == {"allow"}
+
+
 def test_links_in_html(spark):
     html = ('<link rel="canonical" href="https://a.com/1"><META http-equiv=refresh content="0; URL=https://b.com/">',
             '<link href="https://c.com/" rel=canonical>', '<link rel="stylesheet" href="https://d.com/x.css">', None)

@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components, saved
 from tidemark.llm.hashing import BASE, mix, span_hashes, utf8, windows, word_spans
+from tidemark.operators.components import connected_components, saved
 from tidemark.sources.tables import table_path
 
 SHINGLE_WORDS = 5

@@ -8,10 +8,13 @@ explicitly allowed alias clears it, else a blocked alias blocks it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components, saved
+from tidemark.functions.urls import ascii_lower, comparable_url, url_key
+from tidemark.operators.components import connected_components, saved, spread_join
+from tidemark.plans.crawl import fetch_links
+from tidemark.sources.tables import table_path
 
 #: Host and start of the path, and whether URLs there are blocked or allowed.
 RULES = [
@@ -28,7 +31,7 @@ _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(ascii_lower(host), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
@@ -63,7 +66,9 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str,
     """One row per page: its id, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``links`` has ``url`` and ``target``, one row per redirect or canonical link; a
-    target need not be a page itself, yet rules for it count. ``rules`` are rows of
+    target need not be a page itself, yet rules for it count. Links join URLs whose
+    spellings differ only in the case of scheme and host or in the fragment; links from or to
+    anything but ``http`` and ``https`` URLs are ignored. ``rules`` are rows of
     host, start of the path and action; a rule fits its host and all subdomains, and
     the longest fitting rule wins. ``rule`` is null where the verdict comes from
     aliases or, without any sign, is to allow. Null URLs and URLs without ``://``
@@ -75,15 +80,23 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str,
         rules = spark.createDataFrame(list(rules), "rule_host string, rule_path string, action string")
     rules = rules.toDF("rule_host", "rule_path", "action")
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("url"))
-    links = links.select("url", "target").filter("url IS NOT NULL AND target IS NOT NULL")
-    groups = connected_components(links)
-    urls = rows.select("url").unionByName(groups.select(F.col("node").alias("url")))
+    links = links.select(comparable_url("url").alias("url"), comparable_url("target").alias("target")).filter(
+        "url IS NOT NULL AND target IS NOT NULL")
+    # Components run on digests of 16 bytes, as every round moves all links.
+    groups = saved(connected_components(links.select(url_key("url").alias("a"), url_key("target").alias("b"))), "urls")
+    urls = rows.select("url").unionByName(links.select(F.explode(F.array("url", "target")).alias("url")))
     ruled = saved(_fitting_rules(urls, rules), "urls")
-    by_group = (groups.join(ruled, groups.node == F.col("url")).groupBy("component")
+    node = url_key(comparable_url("url")).alias("node")
+    by_group = (groups.join(ruled.select(node, "action"), "node").groupBy("component")
                 # "allow" sorts before "block", so one allowed alias clears the group.
                 .agg(F.min("action").alias("group_action")))
-    followed = groups.join(by_group, "component").select(F.col("node").alias("url"), "group_action")
-    known = followed.join(ruled, "url", "full")
-    return rows.join(known, "url", "left").select(
+    followed = spread_join(groups, by_group, "component", "node").select("node", "group_action")
+    return rows.join(ruled, "url", "left").withColumn("node", node).join(followed, "node", "left").select(
         F.col("_id").alias(id_col), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
         F.coalesce("action", "group_action", F.lit("allow")).alias("verdict"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on all pages, by rules and by the redirects and canonical links of the crawl and of the pages."""
+    pages, fetches = (spark.read.parquet(table_path(data_dir, t)) for t in ("pages", "page_fetches"))
+    return filter_urls(pages, page_links(pages).unionByName(fetch_links(fetches)))
