@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import scan_table, table_path
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, live
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +111,13 @@ def allowed_lateness_window_sum_stream(spark: SparkSession, data_dir: str) -> Da
 def late_rows_per_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming reconciliation: per word window, events and counts on time versus late."""
     return jobs.stream_lateness_reconciliation(spark, data_dir, fresh_dir(spark, "late_rows_stream"))
+
+
+def metric_usage_per_host_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory use per host and minute of the live metrics topic, late metrics in the current minute."""
+    return live.host_usage(spark, data_dir, fresh_dir(spark, "host_usage"))
+
+
+def live_hourly_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every total per word and hour that the ten-minute refreshes of the word-event stream published."""
+    return live.hourly_refreshes(spark, data_dir, fresh_dir(spark, "hourly_refreshes"))

@@ -128,6 +128,25 @@ SELECT word, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end,
 FROM classified GROUP BY ALL
 """
 
+LIVE_HOURLY_WORD_TOTALS_SQL = _VALID_EVENTS + """
+, gains AS (
+  SELECT word, date_trunc('hour', event_ts) AS window_start,
+         make_timestamp((epoch_us(arrival_ts) // 600000000 + 1) * 600000000) AS refresh_ts,
+         count(*) AS events, sum(count) AS sum
+  FROM events GROUP BY ALL)
+SELECT word, window_start, refresh_ts, (sum(events) OVER so_far)::BIGINT AS events, (sum(sum) OVER so_far)::BIGINT AS sum
+FROM gains WINDOW so_far AS (PARTITION BY word, window_start ORDER BY refresh_ts)
+"""
+
+# Line breaks within a value end a line, as in a text file.
+TRENDING_WORDS_SQL = _VALID_EVENTS.replace(
+    "FROM word_lines)", """FROM (SELECT line_id, arrival_ts,
+              unnest(string_split_regex(value, '\\r\\n|\\r|\\n')) AS value FROM word_lines))""") + """
+, totals AS (SELECT date_trunc('hour', event_ts) AS hour_start, word, sum(count)::BIGINT AS sum FROM events GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY sum DESC, word) AS rank FROM totals)
+SELECT hour_start, rank::INT AS rank, word, sum FROM ranked WHERE rank <= 10
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "word_lines")
