@@ -5,11 +5,15 @@ Arrival order is ``(arrival_ts, line_id)``; the whole table is one source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import floor_to
 from tidemark.operators import ingest, lateness, windows
+from tidemark.operators.components import saved
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import scan_table
+from tidemark.streaming.drops import kept_by_engine
 
 ARRIVAL = ["arrival_ts", "line_id"]
 
@@ -147,6 +151,22 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY sum DES
 SELECT hour_start, rank::INT AS rank, word, sum FROM ranked WHERE rank <= 10
 """
 
+# The engine judges a batch by the greatest event time of all batches but the one right before it.
+NATIVE_WATERMARK_DROP_AUDIT_SQL = _LATENESS + """
+, batched AS (
+  SELECT *, make_timestamp(epoch_us(arrival_ts) // 600000000 * 600000000) AS batch_start FROM classified),
+batches AS (
+  SELECT batch_start, count(*) AS events, max(event_ms) AS latest FROM batched GROUP BY batch_start),
+batch_marks AS (
+  SELECT *, greatest(coalesce(max(latest) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 5000,
+                              0), 0)::BIGINT AS watermark_ms
+  FROM batches)
+SELECT batch_start, any_value(m.events)::BIGINT AS events, watermark_ms,
+       (count(*) FILTER (ws + 10000 <= watermark_ms))::BIGINT AS engine_dropped,
+       (count(*) FILTER (state = 'late'))::BIGINT AS audit_dropped
+FROM batched JOIN batch_marks m USING (batch_start) GROUP BY batch_start, watermark_ms
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "word_lines")
@@ -251,6 +271,35 @@ def late_rows_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(~on_time, F.col("count"))), F.lit(0)).cast("bigint").alias("late_sum"))
 
 
+def watermark_drop_audit(events: DataFrame, work_dir: str, delay_ms: int = 5_000, size_ms: int = 10_000,
+                         batch_us: int = 600_000_000) -> DataFrame:
+    """Per interval of arrival time, events that a streaming window drops and those the per-row audit calls late.
+
+    The stream runs for real, with one micro-batch for each interval that has events.
+    Its watermark lags: it moves between micro-batches only, and judges the next but one.
+    """
+    marked = lateness.classify_lateness(lateness.bounded_watermark(events, "event_ms", ARRIVAL, delay_ms), "event_ms", size_ms)
+    rows = saved(marked.select("word", "event_ms", "event_ts", "lateness", floor_to("arrival_ts", batch_us).alias("batch_start")), "audit")
+    # One row per interval.
+    order = Window.orderBy("batch_start")
+    batches = rows.groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("events"), F.count("event_ts").alias("judged"), F.max("event_ms").alias("latest"),
+        F.count_if(F.col("lateness") == "late").alias("audit_dropped")).withColumn(
+        "batch", F.row_number().over(order).cast("bigint") - 1).withColumn(
+        "seen", F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, -2)))
+    batches = saved(batches, "audit")
+    numbered = rows.filter("event_ts IS NOT NULL").join(F.broadcast(batches.select("batch_start", "batch")), "batch_start")
+    kept = kept_by_engine(numbered, "batch", "event_ts", ["word"], f"{delay_ms} milliseconds", f"{size_ms} milliseconds", work_dir)
+    return batches.join(kept, "batch", "left").select(
+        "batch_start", "events", F.greatest(F.coalesce(F.col("seen") - delay_ms, F.lit(0)), F.lit(0)).alias("watermark_ms"),
+        (F.col("judged") - F.coalesce("kept", F.lit(0))).alias("engine_dropped"), "audit_dropped")
+
+
+def native_watermark_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word events that ten-minute micro-batches drop, against those late by the watermark in force on arrival."""
+    return watermark_drop_audit(_events(spark, data_dir), fresh_dir(spark, "drop_audit"))
+
+
 def write_parsed_with_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write valid events and the quarantine in one pass over the lines, as the folders
     ``output=events`` and ``output=rejects``."""
