@@ -45,7 +45,7 @@ def test_severity_fixture(spark):
 
 def test_histogram_fixture_and_latest(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(1, 101)], "reading_id bigint, reading double")
-    h = stats.exact_histogram(df, "reading", "reading_id").first()
+    h = stats.exact_histogram(df, "reading").first()
     assert (h.n, h.min, h.max, h.mean, h.p50) == (100, 1.0, 100.0, 50.5, 50.5)
     assert h.p999 == pytest.approx(99.901)
     last = stats.latest(df, ["reading_id"], 10)

@@ -61,11 +61,15 @@ def ordered_blocks(df: DataFrame, keys: list[str], order: list[str],
     if BLOCK in df.columns:
         return df
     n = blocks or block_count(df.sparkSession)
-    inner = block_bounds(df, order[0], n)
-    splits = [float("-inf"), *inner, float("inf")]
+    return in_blocks(df, order[0], block_bounds(df, order[0], n))
+
+
+def in_blocks(df: DataFrame, lead: str, bounds: list[float]) -> DataFrame:
+    """Add ``_blk``, the number of the range between ``bounds`` that holds ``lead``; nulls come first, NaN last."""
+    splits = [float("-inf"), *bounds, float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
-    x = F.coalesce(_as_double(df, order[0]), F.lit(float("-inf")))
+    x = F.coalesce(_as_double(df, lead), F.lit(float("-inf")))
     bucketizer = Bucketizer(splits=splits, inputCol="_blk_x", outputCol="_blk_d",
                             handleInvalid="keep")
     out = bucketizer.transform(df.withColumn("_blk_x", x))

@@ -141,7 +141,7 @@ def reading_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     vals = _readings(spark, data_dir).filter(F.col("reading").isNotNull()) \
         .select("reading_id", "arrival_ts", "reading")
     recent = stats.latest(vals, ["arrival_ts", "reading_id"], RECENT)
-    return stats.exact_histogram(recent, "reading", "reading_id")
+    return stats.exact_histogram(recent, "reading")
 
 
 def reading_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,8 +178,7 @@ def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
     passed = spark.read.parquet(f"{sink.path}/rows").drop("batch_id")
     events = spark.read.parquet(f"{sink.path}/metrics").agg(F.sum("events")).first()[0] or 0
     vals = passed.filter(F.col("reading").isNotNull()).select("reading_id", "arrival_ts", "reading")
-    hist = stats.exact_histogram(stats.latest(vals, ["arrival_ts", "reading_id"], recent),
-                                 "reading", "reading_id")
+    hist = stats.exact_histogram(stats.latest(vals, ["arrival_ts", "reading_id"], recent), "reading")
     return hist.select(F.lit(events).cast("bigint").alias("events"), *hist.columns)
 
 
