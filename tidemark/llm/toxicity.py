@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ COMMON_WORDS = 2_000
 GRAM = 6
 #: A typical string is in at least this many documents of its class, this many times as often as in the
 #: other, and has this log-likelihood ratio, which chance reaches less than once in a million strings.
-MIN_DOCUMENTS, MIN_RATIO, MIN_LIKELIHOOD = 8, 3, 26
+MIN_DOCUMENTS, MIN_RATIO, MIN_LIKELIHOOD = 8, 3, 24
 PREDICT_FROM = 0.3
 #: The result for texts without words.
 NO_EVIDENCE = -100.0
@@ -43,6 +44,11 @@ def words(text: bytes) -> set[bytes]:
     return {b" " + w + b" " for w in text.lower().split()}
 
 
+def most_common(counts: Counter, number: int) -> list[tuple[bytes, int]]:
+    """The most frequent strings, ties by the string, so that every process finds the same."""
+    return nsmallest(number, counts.items(), key=lambda c: (-c[1], c[0]))
+
+
 def _grams(word: bytes) -> set[bytes]:
     return {word[i:i + GRAM] for i in range(len(word) - GRAM + 1)}
 
@@ -83,7 +89,7 @@ def typical_strings(own: list[set[bytes]], other: list[set[bytes]]) -> list[byte
                     at = word.find(text)
                     if at >= 0:
                         beside[word[at - 1:at] if step < 0 else word[at + len(text):at + len(text) + 1]] += times[word]
-                byte, n = beside.most_common(1)[0]
+                (byte, n), = most_common(beside, 1)
                 if not byte or n < 0.9 * total:
                     break
                 text = byte + text if step < 0 else text + byte
@@ -94,7 +100,7 @@ def typical_strings(own: list[set[bytes]], other: list[set[bytes]]) -> list[byte
 
 def dictionaries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> tuple[bytes, bytes]:
     """Dictionary contents for toxic and ordinary text, alike but for their typical strings."""
-    common = Counter(w for doc in ordinary for w in doc).most_common(COMMON_WORDS)
+    common = most_common(Counter(w for doc in ordinary for w in doc), COMMON_WORDS)
     shared = b"".join(w[:-1] for w, _ in reversed(common)) + b" \n"
     tails = [b"\n".join(reversed(typical_strings(a, b))) for a, b in ((toxic, ordinary), (ordinary, toxic))]
     # Equal lengths keep distances, and so the cost of shared matches, the same in both;
@@ -208,10 +214,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``sample`` labelled documents of each class, picked by a hash of their id, with
     texts of at most 20,000 characters; every document is scored in full. Null,
     empty and blank texts have no evidence and get the lowest score. If a class has
-    no labelled text, all documents get the lowest score. Other columns are ignored.
+    no labelled text, all documents get the lowest score. A document labelled both ways is
+    toxic. Other columns are ignored.
     """
     known = labels.select(F.col(id_col).cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    known = known.filter("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["id"])
+    known = known.filter("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     picked = None
     for label in (1, 0):
         part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(sample)
@@ -219,7 +226,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     # At most 2 * sample rows of an id and a label.
     chosen = (texts.filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(picked), "id")
-              .dropDuplicates(["id"]).collect())
+              .groupBy("id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).collect())
     chosen.sort(key=lambda r: r["id"])
     share = known.agg(F.avg("toxic")).first()[0]
     model = fit([r["text"].encode() for r in chosen], [r["toxic"] for r in chosen], share)
