@@ -91,33 +91,36 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vocabulary = sorted({w for t in templates for w in t[3]})
     # lower() treats A-Z as wanted; no licence word has a letter that another character turns into.
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), BETWEEN_WORDS), "")
-    spots = F.filter(F.transform("words", lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("at"), w.alias("word")))),
-                     lambda s: s.isNotNull())
+    # A number for each licence word, 0 for any other: a place in the text is looked up directly.
+    codes = F.transform("words", lambda w: F.when(w.isin(vocabulary), F.hash(w)).otherwise(0))
     scanned = saved(docs.select(F.col(id_col).alias("id"), words.alias("words"))
-                    .select("id", F.size("words").cast("bigint").alias("n_words"), spots.alias("spots"),
+                    .select("id", F.size("words").cast("bigint").alias("n_words"), codes.alias("codes"),
                             F.monotonically_increasing_id().alias("row")), "licenses")
 
     # One row per licence word, of which there are about a hundred.
-    frequency = {r["word"]: r["n"] for r in scanned.select(F.explode(F.array_distinct("spots.word")).alias("word"))
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    listed = spark.createDataFrame([(w,) for w in vocabulary], "word string").withColumn("code", F.hash("word"))
+    frequency = {r["word"]: r["n"] for r in scanned.select(F.explode(F.array_distinct("codes")).alias("code"))
+                 .groupBy("code").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(listed), "code").collect()}
     postings = _anchors(templates, frequency)
-    index = spark.createDataFrame(postings, "word string, template int, position int, needed int")
+    index = spark.createDataFrame(postings, "word string, template int, position int, needed int").withColumn("code", F.hash("word"))
     known = spark.createDataFrame(templates, "template int, label string, base boolean, wording array<string>, key_from int, key_to int")
+    known = known.withColumn("wording", F.transform("wording", lambda w: F.hash(w)))
 
-    anchors = sorted({p[0] for p in postings})
-    hits = (scanned.select("row", F.inline(F.filter("spots", lambda s: s["word"].isin(anchors))))
-            .join(F.broadcast(index), "word")
+    anchors = [r["code"] for r in index.select("code").distinct().collect()]
+    spots = F.filter(F.transform("codes", lambda c, i: F.when(c.isin(anchors), F.struct(i.alias("at"), c.alias("code")))),
+                     lambda s: s.isNotNull())
+    hits = (scanned.select("row", spots.alias("spots")).select("row", F.inline("spots"))
+            .join(F.broadcast(index), "code")
             .groupBy("row", "template", (F.col("at") - F.col("position")).alias("start"))
             .agg(F.count(F.lit(1)).alias("agreeing"), F.first("needed").alias("needed"))
             .filter("agreeing = needed").join(F.broadcast(known), "template")
             .groupBy("row").agg(F.collect_list(F.struct("label", "base", "wording", "key_from", "key_to", "start")).alias("places")))
-    word_at = F.map_from_entries(F.transform("spots", lambda s: F.struct(s["at"], s["word"])))
     judged = F.transform("places", lambda p: F.struct(
         p["label"].alias("label"), p["base"].alias("base"), p["start"].alias("start"),
-        F.transform(p["wording"], lambda w, i: F.coalesce(F.try_element_at("word_at", p["start"] + i) == w, F.lit(False))).alias("fits"),
+        F.transform(p["wording"], lambda w, i: F.coalesce(F.get("codes", p["start"] + i) == w, F.lit(False))).alias("fits"),
         p["key_from"].alias("key_from"), p["key_to"].alias("key_to")))
     sure = F.filter(judged, lambda p: F.forall(F.slice(p["fits"], p["key_from"] + 1, p["key_to"] - p["key_from"]), lambda f: f))
-    found = (scanned.join(hits, "row").withColumn("word_at", word_at).withColumn("sure", sure)
+    found = (scanned.join(hits, "row").withColumn("sure", sure)
              .withColumn("base", F.filter("sure", lambda p: p["base"]))
              .select("row", F.size("base").cast("bigint").alias("n_base"),
                      F.array_min("base.start").cast("bigint").alias("first_word"),
