@@ -5,8 +5,8 @@ all other words are lower-cased. Windows of six words are hashed twice, as templ
 and as plain lower-cased words, which also finds text in other case. The windows of
 all documents meet those of the benchmark in a hash join. A placeholder can hide any
 word, so the words behind them are compared next: along one run of adjacent windows,
-each word of the question must stand for the same word of the document, and windows
-that hold a word for which this fails do not count. A question counts as leaked if
+each word of the question must stand for the same word of the document and the other way
+round, and windows that hold a word for which this fails do not count. A question counts as leaked if
 the others cover at least half of its windows.
 """
 
@@ -20,6 +20,8 @@ from tidemark.sources.tables import table_path
 
 WINDOW = 6
 MIN_COVERAGE = 0.5
+#: A template window needs this many words besides placeholders, or any row of numbers would match another.
+MIN_PLAIN = 2
 #: Benchmark windows that are sent to all executors at a time; about 100 bytes each.
 BROADCAST_WINDOWS = 500_000
 
@@ -45,10 +47,11 @@ def _template(token: Column) -> Column:
             .when(low.isin(UNITS), SLOTS[2]).otherwise(low))
 
 
-def _windows(texts: DataFrame, size: int, keep: list[str]) -> DataFrame:
+def _windows(texts: DataFrame, size: int, keep: list[str], min_plain: int = 0) -> DataFrame:
     """One row per window and form: ``keep``, its place ``at``, its ``hash`` and all ``tokens`` of the text.
 
-    The forms are the template and the plain words; a window without placeholders has one.
+    The forms are the template and the plain words; a window without placeholders has one. The
+    template is left out where fewer than ``min_plain`` of its words are no placeholders.
     """
     tokens = texts.select(*keep, _tokens("text").alias("tokens"))
     template = tokens.filter(F.size("tokens") >= size).withColumn(
@@ -57,7 +60,11 @@ def _windows(texts: DataFrame, size: int, keep: list[str]) -> DataFrame:
     starts = template.select("*", F.posexplode("template").alias("at", "_")).filter(
         F.col("at") <= F.size("template") - size)
     forms = [F.xxhash64(*[F.get(form, F.col("at") + k) for k in range(size)]) for form in ("template", "plain")]
-    return starts.select(*keep, "tokens", "at", F.explode(F.array_distinct(F.array(*forms))).alias("hash"))
+    if min_plain:
+        plain = F.filter(F.slice("tokens", F.col("at") + 1, size), lambda t: ~_template(t).isin(SLOTS))
+        forms[0] = F.when(F.size(plain) >= min_plain, forms[0])
+    hashes = F.array_distinct(F.array_compact(F.array(*forms)) if min_plain else F.array(*forms))
+    return starts.select(*keep, "tokens", "at", F.explode(hashes).alias("hash"))
 
 
 def _consistent(found: DataFrame) -> DataFrame:
@@ -77,11 +84,14 @@ def _consistent(found: DataFrame) -> DataFrame:
     place, word, given = F.col("item_at") + F.col("k"), F.col("pair.asked"), F.lower("pair.given")
     words = words.select(*line, "run", "item_at", word.alias("word"), given.alias("given"), (
         ((place == F.col("begins")) | (place == F.col("ends"))) & (F.lower(word) != given)).alias("outer"))
-    same = Window.partitionBy(*line, "run", "word")
-    inner = F.when(~F.col("outer"), F.col("given"))
-    words = words.withColumn("low", F.min(inner).over(same)).withColumn("high", F.max(inner).over(same))
-    broken = (F.col("low") != F.col("high")) | (F.col("given") != F.col("low"))
-    return (words.groupBy(*line, "item_at").agg(F.max(F.coalesce(broken, F.lit(False))).alias("broken"))
+    broken = F.lit(False)
+    for word, other in (("word", "given"), ("given", "word")):
+        same = Window.partitionBy(*line, "run", word)
+        inner = F.when(~F.col("outer"), F.lower(other))
+        words = words.withColumn(f"low_{other}", F.min(inner).over(same)).withColumn(f"high_{other}", F.max(inner).over(same))
+        low = F.col(f"low_{other}")
+        broken = broken | F.coalesce((low != F.col(f"high_{other}")) | (F.lower(other) != low), F.lit(False))
+    return (words.groupBy(*line, "item_at").agg(F.max(broken).alias("broken"))
             .filter("NOT broken"))
 
 
@@ -104,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     sizes = sorted(r["size"] for r in items.filter("size > 0").select("size").distinct().collect())
     found = None
     for size in sizes:
-        asked = saved(_windows(items.filter(F.col("size") == size), size, ["item"]).select(
+        asked = saved(_windows(items.filter(F.col("size") == size), size, ["item"], MIN_PLAIN).select(
             "item", F.col("at").alias("item_at"), "hash", F.slice("tokens", F.col("at") + 1, size).alias("asked")), "leaks")
         blocks = asked.count() // broadcast_windows + 1
         for block in range(blocks):
