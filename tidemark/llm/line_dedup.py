@@ -179,16 +179,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .mapInArrow(_probe, "id bigint, line int")
                .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_drop")))
 
-    split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.element_at("_lines", i + 1)), "\n"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return (docs.select(*names).join(dropped, F.col(id_col).cast("bigint") == F.col("_id"), "left")
-            .withColumn("_lines", split)
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in names],
-                    F.size("_lines").cast("bigint").alias("n_lines"),
-                    F.greatest(F.size("_drop"), F.lit(0)).cast("bigint").alias("n_dropped")))
+    # The input's columns travel in one, so that theirs can have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    text = F.col("row")[text_col]
+    joined = rows.join(dropped, F.col("row")[id_col].cast("bigint") == F.col("_id"), "left").withColumn(
+        "lines", F.split(F.coalesce(text, F.lit("")), "\n", -1))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("_drop"))
+    remaining = F.when(F.col("_drop").isNull(), text).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.element_at("lines", i + 1)), "\n"))
+    return joined.select(*[(remaining if c == text_col else F.col("row")[c]).alias(c) for c in names],
+                         F.size("lines").cast("bigint").alias("n_lines"),
+                         F.greatest(F.size("_drop"), F.lit(0)).cast("bigint").alias("n_dropped"))
 
 
 #: DuckDB statement of what ``corpus_line_dedup`` returns, over a view ``documents``.
