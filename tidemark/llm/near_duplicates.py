@@ -41,8 +41,8 @@ RUN_CHANCE, MISS_CHANCE = 0.38, 1 / 80_000
 SKETCH = 256
 #: Standard deviations that the union-sketch estimate may fall below the threshold.
 DEVIATIONS = 5.4
-#: Shingles that one block of a family may hold.
-BLOCK_SHINGLES = 3_000_000
+#: Shingles that one block of a family may hold; two blocks are compared in a few seconds.
+BLOCK_SHINGLES = 250_000
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -198,6 +198,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = (texts.join(members, "id")
              .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
              .applyInArrow(_family_links(min_percent), "a bigint, b bigint"))
+    # Rows that share an id but not their text belong together too.
+    own_set = F.struct("set_a", "set_b", "n_shingles")
+    several = (described.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("id")
+               .agg(F.min(own_set).alias("low"), F.max(own_set).alias("high")).filter("low <> high")
+               .select(F.col("id").alias("a")))
+    if not several.isEmpty():
+        rows = described.join(several, F.col("a") == described.id).select("a", "set_a", "set_b", "n_shingles")
+        links = links.unionByName(rows.join(copies, ["set_a", "set_b", "n_shingles"]).select("a", F.col("id").alias("b")))
     groups = connected_components(links)
 
     group_of_set = (copies.join(groups, copies.id == groups.node, "left").filter("copies > 1 OR component IS NOT NULL")
