@@ -56,6 +56,13 @@ def test_near_duplicates_of_odd_rows(docs_of):
     assert near_duplicates.near_duplicates(docs_of([])).count() == 0
 
 
+def test_near_duplicates_of_rows_that_share_an_id(docs_of):
+    a, b, c = ("one two three four five", "six seven eight nine ten", "red blue green black white")
+    rows = near_duplicates.near_duplicates(docs_of([(3, a), (5, a), (5, b), (6, b), (7, c)])).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in rows) == [
+        (3, 3, True), (5, 3, False), (5, 3, False), (6, 3, False), (7, 7, True)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_line_dedup_equals_sql(spark, folder):
     data = f"{os.environ['TEST_DATA_DIR']}/{folder}"
@@ -75,6 +82,14 @@ def test_line_dedup_keeps_rows_and_columns(docs_of):
     assert (rows[2].n_lines, rows[2].n_dropped, rows[4].n_lines, rows[2].id) == (3, 1, 1, "x")
 
 
+def test_line_dedup_with_clashing_columns(spark):
+    line = "A line of some length"
+    docs = spark.createDataFrame([(1, line, 7, "a", "b", 8), (2, line, 7, "a", "b", 8)],
+                                 "doc_id bigint, text string, _id int, _drop string, lines string, row int")
+    rows = sorted(line_dedup.drop_repeated_lines(docs).collect())
+    assert [tuple(r) for r in rows] == [(1, line, 7, "a", "b", 8, 1, 0), (2, "", 7, "a", "b", 8, 1, 1)]
+
+
 def test_perfect_hash_fills_every_slot():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64))
     seeds = line_dedup.perfect_hash(keys)
@@ -96,6 +111,24 @@ def test_leaks_also_with_other_numbers_and_names(spark, docs_of):
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs_of([]), items).count() == 0
 
 
+def test_rows_of_numbers_are_no_leaks(spark, docs_of):
+    # A question and tables made up for the test.
+    row = "Continue the row: 2 4 6 8 10 12 14 16 18 20 ?"
+    items = spark.createDataFrame([(1, row), (2, "Lima"), (3, "How old are Tom and Ann if Tom is 3 and Ann is 5 years old?")],
+                                  "item_id bigint, text string")
+    docs = docs_of([(1, f"It says: {row}"), (2, "Rainfall by month, in mm: 31 28 40 55 61 70 72 68 50 44 38 30"),
+                    (3, "5 5 5 5 5 5 5 5 5 5"), (4, "Paris"), (5, "Continue the row: 5 5 5 5 5 5 5 5 5 5 ?"),
+                    (6, "How old are Max and Eve if Max is 7 and Eve is 9 years old?")])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (6, 3)}
+
+
+def test_leaks_in_long_texts(spark, docs_of):
+    pick = random.Random(8)
+    text = [f"{pick.choice(['stone', 'Anna', 'river', '12'])} w{pick.randrange(9999)}" for _ in range(100_000)]
+    items = spark.createDataFrame([(i, " ".join(text[1000 * i:1000 * i + 20])) for i in range(90)], "item_id bigint, text string")
+    assert find_leaks(docs_of([(1, " ".join(text))]), items).count() == 90
+
+
 def test_leaks_in_other_case(spark, docs_of):
     question = "Does Anna or Peter reach London first if Anna leaves Paris at 9 and Peter leaves Rome at 7?"
     items = spark.createDataFrame([(1, question)], "item_id bigint, text string")

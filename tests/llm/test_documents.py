@@ -2,8 +2,12 @@
 
 import os
 import random
+import re
+import subprocess
+import sys
 
 import numpy as np
+import pytest
 
 from tidemark.llm import licenses, quality, token_counts, toxicity
 from tidemark.llm.vocabulary import byte_vocabulary
@@ -91,6 +95,34 @@ def test_license_phrases_and_notices(docs_of):
     assert (rows[5].n_words, rows[5].labels) == (0, "")
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_license_phrases_equal_a_plain_search(spark, folder):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/documents.parquet").select("doc_id", "text")
+    want = {}
+    for r in docs.collect():
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")
+        words = [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", words) if w]
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        want[r.doc_id] = (len(words), len(places), min(starts, default=None), max(starts, default=None),
+                          ",".join(sorted({label for _, label in places})))
+    rows = licenses.scan_licenses(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows} == want
+
+
+def test_license_scan_of_a_text_full_of_notices(docs_of):
+    text = "Released under the MIT license. All rights reserved. " * 50_000
+    row = licenses.scan_licenses(docs_of([(1, text)])).first()
+    assert (row.n_base, row.last_word, row.labels) == (50_000, 8 * 50_000 - 3, "mit,reserved")
+
+
+def test_license_words_have_distinct_numbers(spark):
+    words = sorted({w for t in licenses._templates() for w in t[3]})
+    codes = spark.createDataFrame([(w,) for w in words], "w string").selectExpr("hash(w) AS code").distinct()
+    assert codes.count() == len(words) and codes.filter("code = 0").count() == 0
+
+
 def test_license_scan_of_odd_rows(docs_of):
     assert licenses.scan_licenses(docs_of(ODD)).count() == len(ODD)
     assert licenses.scan_licenses(docs_of([])).count() == 0
@@ -126,6 +158,16 @@ def test_toxicity_in_a_language_that_few_documents_have():
     assert np.mean([(saving(text(i, toxic).encode()) >= model[1]) == toxic for i, toxic in few]) >= 0.95
 
 
+def test_every_process_learns_the_same_dictionaries():
+    code = ("import hashlib; from tests.llm.test_documents import prose; from tidemark.llm import toxicity\n"
+            "texts = [(prose(80, i) + ' blockhead nitwit' * (i % 2)).encode() for i in range(60)]\n"
+            "model = toxicity.fit(texts, [i % 2 for i in range(60)])\n"
+            "print(hashlib.sha256(repr(model).encode()).hexdigest())")
+    found = {subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONHASHSEED": seed}, check=True,
+                            capture_output=True).stdout for seed in "123"}
+    assert len(found) == 1 and len(found.pop()) > 60
+
+
 def test_copies_of_a_toxic_text_count_once():
     # Made up for the test.
     copied = prose(80, 1).replace("river", "lantern").encode()
