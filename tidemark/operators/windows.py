@@ -72,6 +72,17 @@ def session_sum(df: DataFrame, keys: list[str], ts: str, order: list[str], value
                       "rows", "sum")
 
 
+def merged_sessions(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join parts of sessions (columns as ``session_sum`` gives them) that touch or overlap."""
+    ends = parts.withColumn("_s", micros("window_start")).withColumn("_e", micros("window_end"))
+    seen = prefix_aggregate(ends, keys, ["_s", "_e"], "_e", "max", "_until", inclusive=False, keep_blocks=True)
+    starts = seen.withColumn("_start", F.when(F.col("_until").isNull() | (F.col("_s") > F.col("_until")), F.col("_s")))
+    joined = prefix_aggregate(starts, keys, ["_s", "_e"], "_start", "max", "_session")
+    return joined.groupBy(*keys, "_session").agg(
+        F.max("window_end").alias("window_end"), F.sum("rows").alias("rows"), F.sum("sum").alias("sum")).select(
+        *keys, F.timestamp_micros("_session").alias("window_start"), "window_end", "rows", "sum")
+
+
 def arrival_numbers(df: DataFrame, keys: list[str], order: list[str],
                     blocks: int | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, 3, ... along ``order`` as ``rn``."""
@@ -90,7 +101,14 @@ def count_window_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     """
     if slide > size:
         raise ValueError("count windows need slide <= size")
-    numbered = arrival_numbers(df, keys, order, blocks)
+    return numbered_window_sum(arrival_numbers(df, keys, order, blocks), keys, value, size, slide)
+
+
+def numbered_window_sum(numbered: DataFrame, keys: list[str], value: str, size: int, slide: int) -> DataFrame:
+    """Count windows over rows that bear their number ``rn`` within the key already.
+
+    Windows whose last row is missing are left out.
+    """
     rn = F.col("rn")
     # Window k ends at row k * slide and covers rows k * slide - size + 1 .. k * slide.
     first = F.floor((rn + F.lit(slide - 1)) / F.lit(slide))

@@ -7,7 +7,7 @@ stops, and a restart with the same ``work_dir`` resumes without reprocessing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, stats, text
@@ -16,6 +16,8 @@ from tidemark.sources.tables import stream_table
 from tidemark.streaming.ordered import InEventOrder, RunningMaximum
 from tidemark.streaming.runner import (EOS, ChangelogSink, close_input, open_input, punctuated,
                                        run)
+from tidemark.streaming.stateful import CountWindows, Sessions
+from tidemark.streaming.totals import BatchTables
 
 
 def word_totals(spark: SparkSession, data_dir: str, work_dir: str, trigger: dict | None = None,
@@ -71,27 +73,16 @@ def _closing_run(spark: SparkSession, data: DataFrame, build, work_dir: str, tim
 def closed_sessions(spark: SparkSession, data_dir: str, work_dir: str,
                     trigger: dict | None = None, close: bool = True,
                     source_path: str | None = None, pace: int | None = None,
-                    delay: str = "10 minutes") -> DataFrame:
-    """Word sessions of arrival time (5 s of silence), each appended once after it closes.
+                    delay_s: float = 600) -> DataFrame:
+    """Word sessions of arrival time (5 s of silence), each stored once after it closes.
 
-    Sessions wait ``delay`` for files that come out of order; the query's progress
-    counts rows that come later still (``numRowsDroppedByWatermark``).
-
-    Open sessions live in the state store across micro-batches and restarts;
-    ``close`` marks the end of input, which closes every session still open.
+    Sessions wait ``delay_s`` for files that come out of order. Open sessions are kept across
+    micro-batches and restarts; ``close`` adds them, as if the input had ended.
     """
     lines = stream_table(spark, data_dir, "count_lines", pace, path=source_path)
-    pairs = ingest.count_pairs(lines).select("arrival_ts", "word", "n")
-
-    def build(df: DataFrame) -> DataFrame:
-        grouped = (df.withWatermark("arrival_ts", delay)
-                     .groupBy(EOS, "word", F.session_window("arrival_ts", "5 seconds").alias("s"))
-                     .agg(F.count(F.lit(1)).alias("rows"), F.sum("n").cast("bigint").alias("sum")))
-        return grouped.select(EOS, "word", F.col("s.start").alias("window_start"),
-                              F.col("s.end").alias("window_end"), "rows", "sum")
-
-    out = _closing_run(spark, pairs, build, work_dir, "arrival_ts", trigger, close)
-    return out.filter(~F.col(EOS)).drop(EOS)
+    sink = Sessions(f"{work_dir}/sessions", 5_000_000, int(delay_s * 1_000_000))
+    run(ingest.count_pairs(lines).writeStream.foreachBatch(sink), f"{work_dir}/checkpoint", trigger)
+    return sink.results(spark, close)
 
 
 def watermarked_event_windows(spark: SparkSession, data_dir: str, work_dir: str,
@@ -132,32 +123,37 @@ def consume_topic(spark: SparkSession, archive_path: str, topic: str, work_dir:
 
 
 class MonitoredSink:
-    """Pass rows through unchanged to a table while publishing per-batch metrics.
+    """Pass rows through unchanged to a table while publishing metrics of every micro-batch.
 
-    Each micro-batch is observed (row count and reading figures, visible in the
-    query progress) and its figures are also stored under its batch id, so the
-    totals survive restarts and replays.
+    The row count is observed as the rows flow and visible in the query's progress.
+    ``metrics`` holds one row per batch, with count, extremes, mean, deviation and quantiles of a
+    column. Its quantile sketch is stored too, and sketches of many batches can be merged; a
+    quantile's rank is off by about 0.05 percent of the rows.
     """
 
+    SKETCH = 8_000
+
     def __init__(self, path: str, value: str):
-        self.path = path.rstrip("/")
-        self.value = value
+        self.tables, self.value = BatchTables(path), value
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"monitor_{batch_id}")
-        v = F.col(self.value)
-        observed = batch.observe(obs, F.count(F.lit(1)).alias("events"),
-                                 F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
-                                 F.percentile_approx(v, [0.5, 0.75, 0.95, 0.99], 10_000).alias("q"))
-        observed.write.mode("overwrite").parquet(f"{self.path}/rows/batch_id={batch_id}")
-        figures = obs.get
-        q = figures.get("q") or [None] * 4
-        batch.sparkSession.createDataFrame(
-            [(batch_id, int(figures["events"]), int(figures["n"]), figures.get("min"),
-              figures.get("max"), *[None if x is None else float(x) for x in q])],
-            "batch_id bigint, events bigint, n bigint, min double, max double, "
-            "p50 double, p75 double, p95 double, p99 double") \
-            .write.mode("overwrite").parquet(f"{self.path}/metrics/batch_id={batch_id}")
+        spark, v = batch.sparkSession, F.col(self.value)
+        self.tables.store(batch.observe(f"monitor_{batch_id}", F.count(F.lit(1)).alias("events")), "rows", batch_id)
+        figures = self.tables.of_batch(spark, "rows", batch_id).agg(
+            F.count(F.lit(1)).alias("events"), F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"), F.kll_sketch_agg_double(v, self.SKETCH).alias("sketch"))
+        self.tables.store(figures.select("*", *sketch_quantiles(F.col("sketch"), F.col("n"))), "metrics", batch_id)
+
+    def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """Approximate quantiles over all batches from ``first`` to ``last``, from their sketches."""
+        parts = self.tables.every(spark, "metrics").filter(F.col("batch_id").between(first, last))
+        merged = parts.agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", self.SKETCH).alias("sketch"))
+        return merged.select("n", *sketch_quantiles(F.col("sketch"), F.col("n")))
+
+
+def sketch_quantiles(sketch: F.Column, n: F.Column) -> list[F.Column]:
+    """The usual histogram quantiles from a sketch of ``n`` values; null without values."""
+    return [F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))).alias(name) for name, q in stats.HISTOGRAM_QUANTILES]
 
 
 def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
@@ -175,8 +171,8 @@ def monitored_readings(spark: SparkSession, data_dir: str, work_dir: str,
     sink = MonitoredSink(f"{work_dir}/monitor", "reading")
     run(readings.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint",
         trigger or {"availableNow": True})
-    passed = spark.read.parquet(f"{sink.path}/rows").drop("batch_id")
-    events = spark.read.parquet(f"{sink.path}/metrics").agg(F.sum("events")).first()[0] or 0
+    passed = sink.tables.every(spark, "rows").drop("batch_id")
+    events = sink.tables.every(spark, "metrics").agg(F.sum("events")).first()[0] or 0
     vals = passed.filter(F.col("reading").isNotNull()).select("reading_id", "arrival_ts", "reading")
     hist = stats.exact_histogram(stats.latest(vals, ["arrival_ts", "reading_id"], recent), "reading")
     return hist.select(F.lit(events).cast("bigint").alias("events"), *hist.columns)
@@ -192,11 +188,10 @@ def stream_count_windows(spark: SparkSession, data_dir: str, work_dir: str, size
                          trigger: dict | None = None, source_path: str | None = None,
                          pace: int | None = None) -> DataFrame:
     """Streaming count windows per word of the 'N word' line stream."""
-    from tidemark.streaming.stateful import count_windows
     lines = stream_table(spark, data_dir, "count_lines", pace, path=source_path)
-    pairs = ingest.count_pairs(lines)
-    return _appended(spark, count_windows(pairs, "word", ["arrival_ts", "line_id"], "n", size, slide),
-                     work_dir, trigger)
+    sink = CountWindows(f"{work_dir}/windows", size, slide)
+    run(ingest.count_pairs(lines).writeStream.foreachBatch(sink), f"{work_dir}/checkpoint", trigger)
+    return sink.results(spark)
 
 
 def _in_event_order(spark: SparkSession, rows: DataFrame, judge, time_us: F.Column, judged_us: F.Column,
