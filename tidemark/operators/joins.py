@@ -1,11 +1,12 @@
-"""Joins of two timed streams inside shared windows."""
+"""Joins of two timed streams: inside shared windows, or with the last row before a moment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import micros
+from tidemark.operators.sequence import prefix_aggregate
 
 
 def _windowed(df: DataFrame, ts: str, size_us: int) -> DataFrame:
@@ -41,3 +42,22 @@ def stream_window_join(left: DataFrame, right: DataFrame, key: str, ts: str, siz
     out = lw.join(rw, (lw[key] == rw["_rkey"]) & (lw["_win"] == rw["_rwin"]), "inner")
     return out.select(key, F.col("_win.start").alias("window_start"),
                       F.col("_win.end").alias("window_end"), *left_cols, *right_cols)
+
+
+def last_before(left: DataFrame, right: DataFrame, key: str, left_us: Column, right_us: Column,
+                left_id: str, right_id: str, right_cols: list[str], out: str) -> DataFrame:
+    """As-of join: every row of ``left`` with the last row of ``right`` at or before its time.
+
+    ``out`` is a struct of ``right_id`` and ``right_cols``, null where the key had no row
+    by then; ties in time go to the greatest ``right_id``. Both inputs become one
+    sequence per key, in which the last row of ``right`` is a running maximum, so a busy
+    key is spread over tasks and no pairs are formed. Rows of ``left`` without a time find nothing.
+    """
+    seen = right.select(F.col(key), right_us.alias("_us"), F.lit(0).alias("_side"), F.col(right_id).alias("_id"),
+                        F.struct(right_us.alias("_us"), right_id, *right_cols).alias("_row")).filter("_us IS NOT NULL")
+    asked = left.select(key, left_us.alias("_us"), F.lit(1).alias("_side"), F.col(left_id).alias("_id"),
+                        F.struct(*left.columns).alias("_left"))
+    rows = asked.unionByName(seen, allowMissingColumns=True)
+    found = prefix_aggregate(rows, [key], ["_us", "_side", "_id"], "_row", "max", "_last").filter("_side = 1")
+    return found.select("_left.*", F.when(F.col("_last").isNotNull(), F.struct(
+        *[F.col(f"_last.{c}").alias(c) for c in (right_id, *right_cols)])).alias(out))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import lateness, patterns
+from tidemark.operators import joins, lateness, patterns
 from tidemark.operators.sequence import prefix_aggregate
 from tidemark.sources.tables import scan_table
 
@@ -54,6 +54,37 @@ SELECT o.id AS alarm_id, resource_id, o.t AS started_ms,
 FROM g WHERE n > 0
 """
 
+# Reference SQL (DuckDB): open outages after every moment at which one starts or ends, and at the start of its hour.
+OUTAGE_LOAD_PER_HOUR_SQL = "WITH outages AS (" + ALARM_OUTAGES_SQL + """),
+d AS (
+  SELECT started_ms AS ms, 1 AS up, 0 AS down FROM outages
+  UNION ALL SELECT cleared_ms, 0, 1 FROM outages WHERE cleared_ms IS NOT NULL),
+m AS (
+  SELECT ms, sum(up) AS up, sum(down) AS down
+  FROM (FROM d UNION ALL SELECT ms // 3600000 * 3600000, 0, 0 FROM d) GROUP BY ms),
+o AS (SELECT *, ms // 3600000 * 3600000 AS hour_ms, sum(up - down) OVER (ORDER BY ms) AS open FROM m)
+SELECT hour_ms, sum(up)::BIGINT AS started, sum(down)::BIGINT AS ended, max(open)::BIGINT AS peak,
+       arg_max(ms, {'o': open, 'm': -ms}) AS peak_ms
+FROM o GROUP BY hour_ms
+"""
+
+# Reference SQL (DuckDB): the last usable reading at or before each CRITICAL alarm.
+ALARM_READING_CHECK_SQL = """
+WITH r AS (
+  SELECT resource_id, reading_id, reading, arrival_ts FROM sensor_readings WHERE reading IS NOT NULL AND NOT isnan(reading)),
+p AS (
+  SELECT a.alarm_id, arg_max(r, {'t': r.arrival_ts, 'i': r.reading_id}) AS last
+  FROM alarm_events a JOIN r ON r.resource_id = a.resource_id AND epoch_us(r.arrival_ts) <= a.event_time * 1000
+  WHERE a.severity = 'CRITICAL' GROUP BY a.alarm_id)
+SELECT alarm_id, resource_id, event_time, last.reading_id AS reading_id, last.reading AS reading,
+       last.arrival_ts AS reading_ts, last.reading > 80 AS confirmed
+FROM alarm_events LEFT JOIN p USING (alarm_id) WHERE severity = 'CRITICAL'
+"""
+
+HOUR_MS = 3_600_000
+#: Readings above this are in the CRITICAL band.
+CRITICAL_READING = 80
+
 
 def _alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "alarm_events")
@@ -104,3 +135,50 @@ def alarm_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("opening.alarm_id").alias("alarm_id"), "resource_id", F.col("opening.event_time").alias("started_ms"),
         F.col("ending.alarm_id").alias("clear_alarm_id"), F.col("ending.event_time").alias("cleared_ms"),
         (F.col("ending.event_time") - F.col("opening.event_time")).alias("duration_ms"), "critical_alarms")
+
+
+def outage_load_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, critical outages that began and ended, and the most resources down at once."""
+    return open_per_hour(alarm_outages(spark, data_dir), "started_ms", "cleared_ms")
+
+
+def open_per_hour(spans: DataFrame, start_ms: str, end_ms: str) -> DataFrame:
+    """Per hour with a start or an end: ``started``, ``ended``, and the ``peak`` of spans open at once.
+
+    A span is open from its start up to, but not including, its end; without an end
+    it stays open. Starts and ends are counted per millisecond and summed up over time.
+    Each hour also has a row for its first moment, which holds the spans of earlier hours.
+    """
+    start, end = F.col(start_ms), F.col(end_ms)
+
+    def moment(ms, up: int, down: int):
+        return F.when(ms.isNotNull(), F.struct(ms.alias("ms"), F.lit(up).alias("up"), F.lit(down).alias("down")))
+
+    moments = spans.select(F.inline(F.array_compact(F.array(
+        moment(start, 1, 0), moment(end, 0, 1),
+        moment(start - F.pmod(start, F.lit(HOUR_MS)), 0, 0), moment(end - F.pmod(end, F.lit(HOUR_MS)), 0, 0)))))
+    moments = moments.groupBy("ms").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    counted = prefix_aggregate(moments, [], ["ms"], F.col("up") - F.col("down"), "sum", "open")
+    return counted.groupBy((F.col("ms") - F.pmod("ms", F.lit(HOUR_MS))).alias("hour_ms")).agg(
+        F.sum("up").alias("started"), F.sum("down").alias("ended"), F.max("open").alias("peak"),
+        F.max_by("ms", F.struct("open", -F.col("ms"))).alias("peak_ms"))
+
+
+def alarm_reading_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CRITICAL alarm with the last temperature its resource had reported by then."""
+    return check_readings(_alarms(spark, data_dir), scan_table(spark, data_dir, "sensor_readings"))
+
+
+def check_readings(alarms: DataFrame, readings: DataFrame) -> DataFrame:
+    """CRITICAL alarms, ``confirmed`` if the last reading by then was in the CRITICAL band.
+
+    The last reading counts however old it is; missing readings and NaN are passed over.
+    """
+    critical = alarms.filter("severity = 'CRITICAL'").select("alarm_id", "resource_id", "event_time")
+    usable = readings.filter("reading IS NOT NULL AND NOT isnan(reading)").select(
+        "resource_id", "reading_id", "reading", "arrival_ts")
+    found = joins.last_before(critical, usable, "resource_id", F.col("event_time") * 1000, F.unix_micros("arrival_ts"),
+                              "alarm_id", "reading_id", ["reading", "arrival_ts"], "last")
+    return found.select("alarm_id", "resource_id", "event_time", "last.reading_id", "last.reading",
+                        F.col("last.arrival_ts").alias("reading_ts"),
+                        (F.col("last.reading") > CRITICAL_READING).alias("confirmed"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import lookups, patterns
+from tidemark.operators.sequence import prefix_aggregate
 from tidemark.sources.tables import scan_table
 
 # Reference SQL (DuckDB): three adjacent failures of one user within 3 s.
@@ -42,6 +43,25 @@ s AS (
 SELECT login_id, user_id, ts, student_id, age FROM alerts LEFT JOIN s ON s.k = alerts.user_id
 """
 
+# Reference SQL (DuckDB): attempts other than failures end a run and number the next one.
+LOGIN_BREAK_INS_SQL = """
+WITH w AS (
+  SELECT *, coalesce(type = 'fail', false) AS failed, lag(type, 1) OVER w1 AS t1, lag(type, 2) OVER w1 AS t2,
+         lag(ts, 2) OVER w1 AS ts2
+  FROM logins WINDOW w1 AS (PARTITION BY user_id ORDER BY ts, login_id)),
+r AS (
+  SELECT *, failed AND t1 = 'fail' AND t2 = 'fail' AND epoch_us(ts) - epoch_us(ts2) < 3000000 AS alert,
+         coalesce(count(*) FILTER (NOT failed) OVER (PARTITION BY user_id ORDER BY ts, login_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM w),
+runs AS (
+  SELECT user_id, run, arg_min(login_id, {'t': ts, 'i': login_id}) AS first_login_id, count(*) AS failures,
+         count(*) FILTER (alert) AS alerts
+  FROM r WHERE failed GROUP BY ALL)
+SELECT login_id, user_id, ip, ts, first_login_id, failures, alerts
+FROM r JOIN runs USING (user_id, run) WHERE type = 'success' AND alerts > 0
+"""
+
 FAILURES_IN_A_ROW = 3
 WITHIN_US = 3_000_000
 
@@ -64,6 +84,30 @@ def failure_alerts(logins: DataFrame) -> DataFrame:
                        F.col("first_login_id").cast("bigint"))
 
 
+def login_break_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins right after a series of failures that raised an alert."""
+    return break_ins(_logins(spark, data_dir))
+
+
+def break_ins(logins: DataFrame) -> DataFrame:
+    """Break-ins among the given logins, with the failures and alerts of the series before each.
+
+    Attempts that are no failures end a series. Their number so far tells the series of a user
+    apart, so each one is a group with the attempt that ended it, however many failures it has.
+    """
+    order, failed = ["ts", "login_id"], F.coalesce(F.col("type") == "fail", F.lit(False))
+    marked = patterns.mark_consecutive(logins, ["user_id"], F.unix_micros("ts"), order, failed,
+                                       FAILURES_IN_A_ROW, WITHIN_US, [], "alert")
+    series = prefix_aggregate(marked, ["user_id"], order, (~failed).cast("bigint"), "sum", "ended", inclusive=False)
+    series = series.groupBy("user_id", F.coalesce("ended", F.lit(0))).agg(
+        F.max(F.when(~failed, F.struct("login_id", "type", "ip", "ts"))).alias("ending"),
+        F.min(F.when(failed, F.struct(*order))).alias("first"),
+        F.count_if(failed).alias("failures"), F.count_if("alert").alias("alerts"))
+    return series.filter("ending.type = 'success' AND alerts > 0").select(
+        "ending.login_id", "user_id", "ending.ip", "ending.ts", F.col("first.login_id").alias("first_login_id"),
+        "failures", "alerts")
+
+
 def _students_by_name(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     students = scan_table(spark, data_dir, "students")
     return lookups.first_per_key(students, F.trim("name"), "id", cols)

@@ -167,6 +167,19 @@ SELECT batch_start, any_value(m.events)::BIGINT AS events, watermark_ms,
 FROM batched JOIN batch_marks m USING (batch_start) GROUP BY batch_start, watermark_ms
 """
 
+# An event is late with a delay of d if it lies at least d behind the latest one before it.
+WATERMARK_DELAY_PLAN_SQL = _EVENTS_CTE + """
+, lags AS (
+  SELECT greatest(coalesce(max(event_ms) OVER (ORDER BY arrival_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::HUGEINT
+                           - event_ms::HUGEINT, -1), -1) AS lag
+  FROM events),
+counts AS (SELECT lag, count(*) AS n FROM lags GROUP BY lag),
+tails AS (SELECT lag + 1 AS delay, sum(n) OVER () AS events, sum(n) OVER () - sum(n) OVER (ORDER BY lag) AS late FROM counts)
+SELECT target::INT AS max_late_percent, min(delay)::DECIMAL(20, 0) AS delay_ms, arg_min(late, delay)::BIGINT AS late_events,
+       any_value(events)::BIGINT AS events
+FROM tails, (VALUES (1), (2), (5), (10)) AS t(target) WHERE 100 * late <= target * events GROUP BY target
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "word_lines")
