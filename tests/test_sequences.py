@@ -19,6 +19,9 @@ CASES = [
     (alarms, "alarm_clear_or_timeout", alarms.ALARM_CLEAR_OR_TIMEOUT_SQL),
     (alarms, "alarm_watermark_audit", alarms.ALARM_WATERMARK_AUDIT_SQL),
     (alarms, "alarm_outages", alarms.ALARM_OUTAGES_SQL),
+    (alarms, "outage_load_per_hour", alarms.OUTAGE_LOAD_PER_HOUR_SQL),
+    (alarms, "alarm_reading_check", alarms.ALARM_READING_CHECK_SQL),
+    (logins, "login_break_ins", logins.LOGIN_BREAK_INS_SQL),
 ]
 
 
@@ -86,3 +89,37 @@ def test_match_sequence_named_steps(spark):
     got = patterns.match_sequence(df, ["user"], F.unix_micros("ts"), ["ts", "id"], steps,
                                   3_000_000, ["id", "kind"]).collect()
     assert {(r.user, r.view.id, r.click.id, r.buy.id) for r in got} == {("u", 1, 2, 3), ("w", 8, 9, 10)}
+
+
+def test_outages_open_at_once(spark):
+    hour = 3_600_000
+    spans = [(0, 5000), (4000, 9000), (5000, hour), (6000, None), (hour + 7, hour + 7)]
+    df = spark.createDataFrame(spans, "a bigint, b bigint")
+    got = sorted(tuple(r) for r in alarms.open_per_hour(df, "a", "b").collect())
+    assert got == [(0, 4, 2, 3, 6000), (hour, 1, 2, 1, hour)]
+    assert alarms.open_per_hour(df.limit(0), "a", "b").count() == 0
+
+
+def test_last_reading_before_an_alarm(spark):
+    # Alarms and readings made up for the test.
+    alarm_rows = [(1, "r", "CRITICAL", 500), (2, "r", "CRITICAL", 2999), (3, "r", "CRITICAL", 3000),
+                  (4, "r", "MINOR", 3000), (5, "other", "CRITICAL", 9000)]
+    at = dt.datetime.fromtimestamp
+    reading_rows = [(1, "r", 85.0, at(1)), (2, "r", 70.0, at(3)), (3, "r", None, at(2)), (4, "r", float("nan"), at(2)),
+                    (5, "r", 99.0, at(3) + dt.timedelta(microseconds=1))]
+    got = alarms.check_readings(
+        spark.createDataFrame(alarm_rows, "alarm_id bigint, resource_id string, severity string, event_time bigint"),
+        spark.createDataFrame(reading_rows, "reading_id bigint, resource_id string, reading double, arrival_ts timestamp"))
+    assert {r.alarm_id: (r.reading_id, r.confirmed) for r in got.collect()} == {
+        1: (None, None), 2: (1, True), 3: (2, False), 5: (None, None)}
+
+
+def test_break_ins(spark):
+    # Login attempts made up for the test.
+    rows = [("ann", "fail", 0), ("ann", "fail", 100), ("ann", "fail", 400), ("ann", "fail", 5000), ("ann", "success", 60000),
+            ("ann", "success", 60001), ("bo", "fail", 0), ("bo", "fail", 2000), ("bo", "fail", 4000), ("bo", "success", 5000),
+            ("cy", "fail", 0), ("cy", "fail", 1), ("cy", "fail", 2), ("cy", None, 3), ("cy", "success", 4)]
+    df = spark.createDataFrame([(i, u, "10.0.0.1", t, _t(ms)) for i, (u, t, ms) in enumerate(rows)],
+                               "login_id bigint, user_id string, ip string, type string, ts timestamp")
+    got = logins.break_ins(df).collect()
+    assert [(r.login_id, r.user_id, r.first_login_id, r.failures, r.alerts) for r in got] == [(4, "ann", 0, 4, 1)]

@@ -17,6 +17,7 @@ CASES = [
     ("allowed_lateness_window_sum", we.ALLOWED_LATENESS_WINDOW_SUM_SQL),
     ("late_data_side_output", we.LATE_DATA_SIDE_OUTPUT_SQL),
     ("late_rows_per_window", we.LATE_ROWS_PER_WINDOW_SQL),
+    ("watermark_delay_plan", we.WATERMARK_DELAY_PLAN_SQL),
 ]
 
 
@@ -25,7 +26,7 @@ def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(we, name)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:3])
+@pytest.mark.parametrize("name,sql", [*CASES[:3], CASES[-1]])
 def test_odd_rows_match_sql(spark, odd, name, sql):
     assert_same(getattr(we, name)(spark, odd), odd, sql)
 
@@ -65,3 +66,16 @@ def test_punctuated_markers(spark):
         df, "event_ms", ["line_id"], F.pmod("event_ms", F.lit(3)) == 0).collect()}
     assert out == {1: (False, None, False), 2: (False, None, False), 3: (True, None, False),
                    4: (False, 1571174849601, True)}
+
+
+def test_shortest_delays(spark):
+    def plan(times, percents):
+        df = spark.createDataFrame(list(enumerate(times)), "line_id bigint, event_ms bigint")
+        return [(r.max_late_percent, int(r.delay_ms), r.late_events, r.events)
+                for r in lateness.delay_plan(df, "event_ms", ["line_id"], percents).collect()]
+
+    assert plan([1000, 14000, 2000, 15000], [1, 10]) == [(1, 12001, 0, 4), (10, 12001, 0, 4)]
+    # Equal times are 0 ms behind, which a delay of 0 makes late.
+    assert plan([5, 5, 5, 3], [0, 25, 50, 75]) == [(0, 3, 0, 4), (25, 1, 1, 4), (50, 1, 1, 4), (75, 0, 3, 4)]
+    assert plan([2**63 - 1, -2**63], [0]) == [(0, 2**64, 0, 2)]
+    assert plan([], [1]) == []

@@ -168,7 +168,7 @@ FROM batched JOIN batch_marks m USING (batch_start) GROUP BY batch_start, waterm
 """
 
 # An event is late with a delay of d if it lies at least d behind the latest one before it.
-WATERMARK_DELAY_PLAN_SQL = _EVENTS_CTE + """
+WATERMARK_DELAY_PLAN_SQL = _VALID_EVENTS + """
 , lags AS (
   SELECT greatest(coalesce(max(event_ms) OVER (ORDER BY arrival_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::HUGEINT
                            - event_ms::HUGEINT, -1), -1) AS lag
@@ -313,6 +313,12 @@ def native_watermark_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return watermark_drop_audit(_events(spark, data_dir), fresh_dir(spark, "drop_audit"))
 
 
+def watermark_delay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest watermark delays that leave at most 1, 2, 5 and 10 percent of all word events late."""
+    events = _events(spark, data_dir).select("arrival_ts", "line_id", "event_ms")
+    return lateness.delay_plan(events, "event_ms", ARRIVAL, [1, 2, 5, 10])
+
+
 def write_parsed_with_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write valid events and the quarantine in one pass over the lines, as the folders
     ``output=events`` and ``output=rejects``."""
