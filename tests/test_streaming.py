@@ -50,6 +50,11 @@ def test_early_window_results_equal_tumbling(spark, sf001):
     src, work = _chunked_copy(spark, sf001, "word_lines", ["arrival_ts", "line_id"], 3)
     got = jobs.early_window_sums(spark, sf001, work, source_path=src, pace=1)
     _same(got, word_events.tumbling_event_window(spark, sf001))
+    # Windows that were still open at a trigger published a partial sum first; sums of positive counts grow.
+    shrinking = word_events.parse_word_event_lines(spark, sf001).filter("count <= 0").select("word")
+    published = spark.read.parquet(f"{work}/partials").join(shrinking, "word", "left_anti").groupBy("word", "window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("sum").alias("sums"), F.max("sum").alias("most"), F.max_by("sum", "batch_id").alias("last"))
+    assert published.filter("n > 1").count() > 0 and published.filter("n <> sums OR last <> most").count() == 0
 
 
 def test_watermarked_windows_only_drop_late_rows(spark, sf001):

@@ -121,3 +121,8 @@ def metric_usage_per_host_stream(spark: SparkSession, data_dir: str) -> DataFram
 def live_hourly_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every total per word and hour that the ten-minute refreshes of the word-event stream published."""
     return live.hourly_refreshes(spark, data_dir, fresh_dir(spark, "hourly_refreshes"))
+
+
+def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of every order of the order-event stream, by the times of its actions."""
+    return live.order_board(spark, data_dir, fresh_dir(spark, "order_board"))
