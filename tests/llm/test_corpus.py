@@ -150,13 +150,14 @@ def _tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_packing_round_trip(docs_of):
+@pytest.mark.parametrize("local_bytes", [packing.LOCAL_BYTES, 4000])
+def test_packing_round_trip(docs_of, local_bytes):
     from tokenizers import Tokenizer
     pick, plain = random.Random(2), Tokenizer.from_file(_tokenizer())
     texts = {i: " ".join(pick.choice(["stone", "river", "42", "ünder"]) for _ in range(pick.choice([3, 20, 70, 300])))
              for i in range(200)} | {500: None, 501: "", 502: "a <|endoftext|> b"}
     docs = docs_of(texts.items()).repartition(9)
-    rows = packing.pack_documents(docs, _tokenizer(), capacity=64, fan_in=2).collect()
+    rows = packing.pack_documents(docs, _tokenizer(), capacity=64, fan_in=2, local_bytes=local_bytes).collect()
     pieces, bins = {}, {}
     for r in rows:
         ids = np.frombuffer(r.ids, "<u4").tolist()
@@ -177,6 +178,19 @@ def test_packing_round_trip(docs_of):
     assert packing.pack_documents(docs_of([]), _tokenizer()).count() == 0
 
 
+def test_passing_on_all_bins_saves_no_sequence(docs_of, monkeypatch):
+    pick = random.Random(3)
+    docs = docs_of([(i, "river " * pick.randrange(60)) for i in range(3000)]).repartition(12)
+
+    def sequences():
+        rows = packing.pack_documents(docs, _tokenizer(), capacity=64, fan_in=3, with_ids=False)
+        return rows.select("sequence_id").distinct().count()
+
+    some = sequences()
+    monkeypatch.setattr(packing, "PASSED_ON", 1_000_000)
+    assert some == sequences()
+
+
 def test_url_verdicts_follow_rules_then_aliases(spark):
     urls = {1: "https://a.example.net/en/1", 2: "http://B.net/x?q", 3: "https://m.example.com/de/#t", 4: "https://x.org/fr/2",
             5: "https://plain.com/a", 6: "https://plain.com/b", 7: "https://plain.com/c", 8: None, 9: "no-scheme.net/", 10: "x://net"}

@@ -31,8 +31,11 @@ END_OF_TEXT = 2
 FAN_IN = 32
 #: Emptiest bins that a group passes on to the next round.
 PASSED_ON = 64
-#: Pieces packed together in a task before their bins are closed or passed on.
+#: Pieces, and bytes of their token ids, that a task packs together before it hands them on.
 LOCAL_PIECES = 200_000
+LOCAL_BYTES = 128 << 20
+#: Rows of one Arrow batch: 16 MB of full pieces.
+BATCH_ROWS = 4096
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +69,14 @@ PIECES = ("id bigint, piece int, start bigint, length bigint, ids binary, ids_cr
           "bin bigint, place bigint")
 
 
-def _packed_locally(path: str, capacity: int, with_ids: bool):
+def _packed_locally(path: str, capacity: int, with_ids: bool, local_bytes: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         encode, rows = byte_pair_encoder(path), []
-        task, closed = TaskContext.get().partitionId(), 0
+        task, closed, held = TaskContext.get().partitionId(), 0, 0
 
-        def close() -> pa.RecordBatch:
+        def close() -> Iterator[pa.RecordBatch]:
             nonlocal closed
             columns = [list(c) for c in zip(*rows)] or [[] for _ in range(6)]
             bins, offsets = best_fit(np.array(columns[3], dtype=np.int64), capacity)
@@ -81,9 +84,11 @@ def _packed_locally(path: str, capacity: int, with_ids: bool):
             closed += int(bins.max(initial=-1)) + 1
             rows.clear()
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-            return pa.RecordBatch.from_arrays(
+            packed = pa.RecordBatch.from_arrays(
                 [*[pa.array(c, t) for c, t in zip(columns, kinds)], pa.array(number), pa.array(offsets)],
                 ["id", "piece", "start", "length", "ids", "ids_crc32", "bin", "place"])
+            for at in range(0, packed.num_rows, BATCH_ROWS):
+                yield packed.slice(at, BATCH_ROWS)
 
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -91,9 +96,11 @@ def _packed_locally(path: str, capacity: int, with_ids: bool):
                 for number, (start, length) in enumerate(cut(len(ids), capacity)):
                     data = ids[start:start + length].tobytes()
                     rows.append((key, number, start, length, data if with_ids else None, zlib.crc32(data)))
-            if len(rows) >= LOCAL_PIECES:
-                yield close()
-        yield close()
+                held += ids.nbytes if with_ids else 0
+                if len(rows) >= LOCAL_PIECES or held >= local_bytes:
+                    yield from close()
+                    held = 0
+        yield from close()
     return pack
 
 
@@ -113,7 +120,7 @@ def _merged(capacity: int):
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
                    id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True,
-                   fan_in: int = FAN_IN) -> DataFrame:
+                   fan_in: int = FAN_IN, local_bytes: int = LOCAL_BYTES) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     Columns: the id, ``piece`` (from 0), ``start`` (tokens of the document before
@@ -121,10 +128,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     ``with_ids``), ``ids_crc32``, ``sequence_id`` and ``offset``. Places in a
     sequence leave no gap. Every document ends with id 2; null and empty texts are
     that one token. Repeated rows and rows without an id are packed like any other,
-    other columns are ignored, and an empty table gives an empty table.
+    other columns are ignored, and an empty table gives an empty table. A task holds token
+    ids of about ``local_bytes`` at a time, and those of one document beyond that.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    pieces = saved(texts.mapInArrow(_packed_locally(tokenizer_file, capacity, with_ids), PIECES), "packing")
+    pieces = saved(texts.mapInArrow(_packed_locally(tokenizer_file, capacity, with_ids, local_bytes), PIECES), "packing")
     part = F.shiftright("bin", 36)
     bins = pieces.groupBy("bin").agg(F.sum("length").alias("size")).filter(F.col("size") < capacity)
     groups = pieces.agg(F.max(part)).first()[0] or 0
