@@ -90,7 +90,7 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str,
     by_group = (groups.join(ruled.select(node, "action"), "node").groupBy("component")
                 # "allow" sorts before "block", so one allowed alias clears the group.
                 .agg(F.min("action").alias("group_action")))
-    followed = spread_join(groups, by_group, "component", "node").select("node", "group_action")
+    followed = spread_join(groups, by_group, "component").select("node", "group_action")
     return rows.join(ruled, "url", "left").withColumn("node", node).join(followed, "node", "left").select(
         F.col("_id").alias(id_col), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
         F.coalesce("action", "group_action", F.lit("allow")).alias("verdict"))

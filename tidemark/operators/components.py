@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_dir
 
-#: Tasks that share the rows of one key in a join.
-SPLIT = 16
-
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
@@ -22,15 +19,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_join(rows: DataFrame, found: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+def spread_join(rows: DataFrame, found: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the one row of ``found`` for their ``key``.
 
-    The rows of a key are shared among ``SPLIT`` tasks by a hash of ``by``, so a key that
-    holds a large part of all rows doesn't land in one task.
+    ``found`` is written first. Both sides then come straight from a shuffle, so adaptive execution
+    can split a key that holds a large part of all rows, and copies the row found for that key alone.
     """
-    copies = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
-    return (rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(SPLIT)).cast("int"))
-            .join(copies, [key, "part"], how).drop("part"))
+    return rows.join(saved(found, "found"), key, how)
 
 
 def _attached_to_least(edges: DataFrame, small: bool) -> DataFrame:
@@ -43,12 +38,12 @@ def _attached_to_least(edges: DataFrame, small: bool) -> DataFrame:
         both = edges
     else:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("w")).select("u", F.least("u", "w").alias("w"))
-    moved = spread_join(both, least, "u", "v")
+    least = saved(both.groupBy("u").agg(F.min("v").alias("w")).select("u", F.least("u", "w").alias("w")), "components")
+    moved = both.join(least, "u")
     if small:
         kept = moved.filter("v != w").select(F.col("v").alias("u"), F.col("w").alias("v"))
-        return kept.unionByName(least.select("u", F.col("w").alias("v"))).distinct()
-    return moved.filter("v > u").select(F.col("v").alias("u"), F.col("w").alias("v"))
+        return saved(kept.unionByName(least.select("u", F.col("w").alias("v"))).distinct(), "components")
+    return saved(moved.filter("v > u").select(F.col("v").alias("u"), F.col("w").alias("v")), "components")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -78,5 +73,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
             hubs = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             return leaves.unionByName(hubs)
         before = state
-        links = saved(_attached_to_least(_attached_to_least(links, small=False), small=True), "components")
+        links = _attached_to_least(_attached_to_least(links, small=False), small=True)
     raise RuntimeError(f"components are not complete after {max_rounds} rounds")

@@ -29,7 +29,7 @@ def alias_groups(fetches: DataFrame) -> DataFrame:
     grouped = saved(urls.withColumn("node", url_key("url")).join(groups, "node", "left").select(
         "url", F.coalesce("component", "node").alias("component")), "aliases")
     named = grouped.groupBy("component").agg(F.min("url").alias("alias_group"), F.count(F.lit(1)).alias("aliases"))
-    return spread_join(grouped, named, "component", "url").select("url", "alias_group", "aliases")
+    return spread_join(grouped, named, "component").select("url", "alias_group", "aliases")
 
 
 def redirect_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
